@@ -46,10 +46,10 @@ def market_breadth(frame: DataFrame, leader: str = DOMINANCE_LEADER) -> DataFram
 
     The minute series has one row per symbol and minute, so counting rows
     counts distinct symbols. ``close > sma_20`` is tested exactly as
-    ``close * n20 > S20`` on decimal closes.
+    ``close * n20 > S20`` on closes in exact integer units.
     """
     quote = F.col("trade_volume") * F.col("close_price")
-    above = F.col("close_dec") * F.col("n20").cast("decimal(3,0)") > F.col("s20")
+    above = F.col("close_units").cast("decimal(20,0)") * F.col("n20") > F.col("s20")
     per_minute = frame.groupBy("trade_date", "window_start", "window_end").agg(
         F.count("symbol").alias("active_coins"),
         F.sum(quote).alias("total_market_volume"),

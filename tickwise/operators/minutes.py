@@ -34,15 +34,18 @@ MINUTES_PER_DAY = 1440
 MICROS_PER_MINUTE = 60_000_000
 # Longest trailing frame (20 rows for the 20-minute mean) minus the current row.
 HALO = 19
-PRICE_DECIMAL = "decimal(28,8)"
-SUM_DECIMAL = "decimal(30,8)"
+# Closes rounded to 8 decimal places, held as integer units of 1e-8 so that
+# trailing sums are exact and stay in fast long arithmetic. Prices of 1e9 or
+# more (or NaN and infinities) have no exact unit value and count as missing.
+PRICE_DECIMAL = "decimal(17,8)"
+PRICE_UNITS = 100_000_000
 
 CONTINUOUS_COLUMNS = ("candle_id", "symbol", "trade_date", "window_start", "window_end", "is_gap_filled",
                       "open_price", "highest_price", "lowest_price", "close_price", "trade_volume", "total_trades")
 INDICATOR_COLUMNS = CONTINUOUS_COLUMNS + ("prev_price", "diff", "gain", "loss", "sma_5", "sma_20",
                                           "avg_gain_14", "avg_loss_14", "rsi_14")
 # Exact sums behind the signals: closes, non-null counts, gains and losses.
-SIGNAL_COLUMNS = ("close_dec", "s5", "n5", "s20", "n20", "g14", "l14")
+SIGNAL_COLUMNS = ("close_units", "s5", "n5", "s20", "n20", "g14", "l14")
 
 
 def _minute_floor(ts: Column) -> Column:
@@ -59,6 +62,11 @@ def _day_of(minute: Column) -> Column:
     return ((minute - F.pmod(minute, F.lit(MINUTES_PER_DAY))) / F.lit(MINUTES_PER_DAY)).cast("long")
 
 
+def expansion_partitions(df: DataFrame) -> int:
+    """Partition count for exchanges whose rows multiply afterwards: the session's shuffle parallelism."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def minute_timestamp(minute: Column) -> Column:
     return F.timestamp_seconds(minute * 60)
 
@@ -138,7 +146,10 @@ def minute_frame(latest: DataFrame, last_end: Column | None = None, bounds: Data
     if since_day is not None:
         candles = candles.where(F.col("part_day") >= since_day)
 
-    rows = markers.unionByName(candles)
+    # The rows expand about fifty-fold after this exchange (one row per minute),
+    # so its size says little about the work behind it: a fixed partition count
+    # keeps adaptive execution from coalescing it into a handful of tasks.
+    rows = markers.unionByName(candles).repartition(expansion_partitions(latest), "symbol", "part_day")
     w1 = Window.partitionBy("symbol", "part_day").orderBy(F.col("m"), F.col("is_marker").desc())
     part_end = F.least(g_m, F.col("part_day") * MINUTES_PER_DAY + (MINUTES_PER_DAY - 1))
     spans = (rows
@@ -164,38 +175,7 @@ def minute_frame(latest: DataFrame, last_end: Column | None = None, bounds: Data
         .alias("total_trades"),
     )
 
-    w2 = Window.partitionBy("symbol", "part_day").orderBy("mm")
-    close_dec = F.col("close_price").try_cast(PRICE_DECIMAL)
-    with_prev = (minutes
-                 .withColumn("prev_price", F.lag("close_price", 1).over(w2))
-                 .withColumn("close_dec", close_dec)
-                 .withColumn("prev_dec", F.lag(close_dec, 1).over(w2)))
-    diff = F.col("close_price") - F.col("prev_price")
-    diff_dec = F.col("close_dec") - F.col("prev_dec")
-    zero_dec = F.lit(0).cast(PRICE_DECIMAL)
-    stats = (with_prev
-             .withColumn("diff", diff)
-             .withColumn("gain", F.when(diff > 0, diff).otherwise(F.lit(0.0)))
-             .withColumn("loss", F.when(diff < 0, -diff).otherwise(F.lit(0.0)))
-             .withColumn("gain_dec", F.when(diff_dec > 0, diff_dec).otherwise(zero_dec))
-             .withColumn("loss_dec", F.when(diff_dec < 0, -diff_dec).otherwise(zero_dec)))
-
-    def frame(n: int):
-        return w2.rowsBetween(1 - n, Window.currentRow)
-
-    out = (stats
-           .withColumn("sma_5", F.avg("close_price").over(frame(5)))
-           .withColumn("sma_20", F.avg("close_price").over(frame(20)))
-           .withColumn("avg_gain_14", F.avg("gain").over(frame(14)))
-           .withColumn("avg_loss_14", F.avg("loss").over(frame(14)))
-           .withColumn("s5", F.sum("close_dec").over(frame(5)).cast(SUM_DECIMAL))
-           .withColumn("n5", F.count("close_dec").over(frame(5)))
-           .withColumn("s20", F.sum("close_dec").over(frame(20)).cast(SUM_DECIMAL))
-           .withColumn("n20", F.count("close_dec").over(frame(20)))
-           .withColumn("g14", F.sum("gain_dec").over(frame(14)).cast(SUM_DECIMAL))
-           .withColumn("l14", F.sum("loss_dec").over(frame(14)).cast(SUM_DECIMAL))
-           .where(F.col("mm") >= F.col("part_day") * MINUTES_PER_DAY))
-
+    out = trailing_statistics(minutes).where(F.col("mm") >= F.col("part_day") * MINUTES_PER_DAY)
     window_start = minute_timestamp(F.col("mm"))
     return out.select(
         timestamp_key(F.col("symbol"), window_start).alias("candle_id"),
@@ -212,6 +192,45 @@ def minute_frame(latest: DataFrame, last_end: Column | None = None, bounds: Data
     )
 
 
+def trailing_statistics(minutes: DataFrame) -> DataFrame:
+    """Add change, gain, loss, moving means, RSI inputs and exact signal sums per (symbol, day) partition.
+
+    Frames are trailing ``ROWS`` frames; at a symbol's start they hold the rows
+    available, so there are no warm-up NULLs. Halo rows supply the rows before
+    a day's first minute.
+    """
+    w2 = Window.partitionBy("symbol", "part_day").orderBy("mm")
+    units = (F.col("close_price").try_cast(PRICE_DECIMAL) * F.lit(PRICE_UNITS)).cast("long")
+    prev = (minutes.withColumn("close_units", units)
+            .withColumn("prev_price", F.lag("close_price", 1).over(w2))
+            .withColumn("_prev_units", F.lag("close_units", 1).over(w2)))
+    diff = F.col("close_price") - F.col("prev_price")
+    diff_units = F.col("close_units") - F.col("_prev_units")
+    zero = F.lit(0).cast("long")
+    changes = (prev
+               .withColumn("diff", diff)
+               .withColumn("gain", F.when(diff > 0, diff).otherwise(F.lit(0.0)))
+               .withColumn("loss", F.when(diff < 0, -diff).otherwise(F.lit(0.0)))
+               .withColumn("_gain_units", F.when(diff_units > 0, diff_units).otherwise(zero))
+               .withColumn("_loss_units", F.when(diff_units < 0, -diff_units).otherwise(zero)))
+
+    def frame(n: int):
+        return w2.rowsBetween(1 - n, Window.currentRow)
+
+    return (changes
+            .withColumn("sma_5", F.avg("close_price").over(frame(5)))
+            .withColumn("sma_20", F.avg("close_price").over(frame(20)))
+            .withColumn("avg_gain_14", F.avg("gain").over(frame(14)))
+            .withColumn("avg_loss_14", F.avg("loss").over(frame(14)))
+            .withColumn("s5", F.sum("close_units").over(frame(5)))
+            .withColumn("n5", F.count("close_units").over(frame(5)))
+            .withColumn("s20", F.sum("close_units").over(frame(20)))
+            .withColumn("n20", F.count("close_units").over(frame(20)))
+            .withColumn("g14", F.sum("_gain_units").over(frame(14)))
+            .withColumn("l14", F.sum("_loss_units").over(frame(14)))
+            .drop("_prev_units", "_gain_units", "_loss_units"))
+
+
 def continuous_candles(frame: DataFrame) -> DataFrame:
     """Gap-filled candles (columns of the continuous-candle table)."""
     return frame.select(*CONTINUOUS_COLUMNS)
@@ -233,7 +252,7 @@ def candle_grid(latest: DataFrame, last_end: Column | None = None) -> DataFrame:
     first = latest.groupBy("symbol").agg(_minute_ceil(F.min("window_start")).alias("first_m"))
     days = first.select("symbol", "first_m",
                         F.explode(F.sequence(_day_of(F.col("first_m")), _day_of(g_m))).alias("d"))
-    days = days.where(F.col("first_m") <= g_m).repartition("symbol", "d")
+    days = days.where(F.col("first_m") <= g_m).repartition(expansion_partitions(latest), "symbol", "d")
     lo = F.greatest(F.col("first_m"), F.col("d") * MINUTES_PER_DAY)
     hi = F.least(g_m, F.col("d") * MINUTES_PER_DAY + (MINUTES_PER_DAY - 1))
     grid = days.select("symbol", F.explode(F.sequence(lo, hi)).alias("mm"))
