@@ -104,9 +104,11 @@ def minute_frame(latest: DataFrame, last_end: Column | None = None, bounds: Data
     # One row per (symbol, day) in the series' range.
     first = bounds.select("symbol", _minute_ceil(F.col("first_seen")).alias("first_m"))
     first = first.where(F.col("first_m") <= g_m)
+    # With ``since_day``, the day before it joins the carry computation (its
+    # halo candles can set the carry into later days) but gets no rows.
     start_day = _day_of(F.col("first_m"))
     if since_day is not None:
-        start_day = F.greatest(start_day, F.lit(since_day))
+        start_day = F.greatest(start_day, F.lit(since_day - 1))
     days = first.select("symbol", "first_m", start_day.alias("sd"),
                         F.explode(F.sequence(start_day, g_day)).alias("d"))
     days = days.where((F.col("d") >= F.col("sd")) & (F.col("d") <= g_day)).drop("sd")
@@ -125,6 +127,8 @@ def minute_frame(latest: DataFrame, last_end: Column | None = None, bounds: Data
                  F.last("last_close", ignorenulls=True).over(wd.rowsBetween(Window.unboundedPreceding, -2)))))
     if seed is not None:
         carry = carry.join(seed, "symbol", "left").withColumn("carry", F.coalesce("carry", "seed_close"))
+    if since_day is not None:
+        carry = carry.where(F.col("d") >= since_day)
 
     markers = carry.select(
         "symbol", F.col("d").alias("part_day"),
