@@ -27,55 +27,64 @@ SPECIAL_TEXT = r"^[+-]?(nan|inf|infinity)$"
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
-def _numeric(v: Column, name: str) -> tuple[Column, Column]:
-    """(is valid, value as double) for a price or quantity field."""
+def _field_columns(v: Column, name: str) -> list[Column]:
     raw = F.try_variant_get(v, f"$.{name}", "variant")
-    kind = F.schema_of_variant(raw)
+    return [raw.isNotNull().alias(f"{name}_present"), F.schema_of_variant(raw).alias(f"{name}_kind"),
+            F.try_variant_get(v, f"$.{name}", "string").alias(f"{name}_text")]
+
+
+def _numeric(name: str) -> tuple[Column, Column]:
+    """(is valid, value as double) for a price or quantity field from its kind and text."""
+    kind = F.col(f"{name}_kind")
     is_number = kind.isin(*INTEGER_TYPES, "FLOAT", "DOUBLE") | kind.startswith("DECIMAL")
-    text = F.regexp_replace(F.try_variant_get(raw, "$", "string"), r"^\s+|\s+$", "")
+    text = F.regexp_replace(F.col(f"{name}_text"), r"^\s+|\s+$", "")
     is_text = kind == "STRING"
     decimal_ok = is_text & text.rlike(DECIMAL_TEXT)
-    special_ok = is_text & F.lower(text).rlike(SPECIAL_TEXT)
     lowered = F.lower(text)
+    special_ok = is_text & lowered.rlike(SPECIAL_TEXT)
     special = (F.when(lowered.rlike(r"^[+]?nan$|^-nan$"), F.lit(float("nan")))
                .when(lowered.startswith("-"), F.lit(float("-inf")))
                .otherwise(F.lit(float("inf"))))
-    value = (F.when(is_number, F.try_variant_get(raw, "$", "double"))
+    value = (F.when(is_number, F.col(f"{name}_text").try_cast("double"))
              .when(decimal_ok, F.regexp_replace(text, "_", "").try_cast("double"))
              .when(special_ok, special))
-    return (is_number | decimal_ok | special_ok), value
+    return F.coalesce(is_number | decimal_ok | special_ok, F.lit(False)), value
 
 
 def classify_messages(df: DataFrame, column: str = "payload") -> DataFrame:
-    """Add ``outcome`` and the parsed trade fields (``symbol, price, quantity, event_time_ms``)."""
-    v = F.try_parse_json(F.col(column))
-    staged = df.withColumn("_v", v)
+    """Add ``outcome`` and the parsed trade fields (``symbol, price, quantity, event_time_ms``).
+
+    The JSON text is parsed once; each field's presence, JSON type and text
+    are read from the variant in one projection, and the rules run on those
+    plain columns.
+    """
+    parsed = df.withColumn("_v", F.try_parse_json(F.col(column)))
     v = F.col("_v")
-    root_kind = F.schema_of_variant(v)
-
-    def present(name: str) -> Column:
-        return F.try_variant_get(v, f"$.{name}", "variant").isNotNull()
-
-    e_ok = F.coalesce((F.schema_of_variant(F.try_variant_get(v, "$.e", "variant")) == "STRING")
-                      & (F.try_variant_get(v, "$.e", "string") == "trade"), F.lit(False))
-    s_kind = F.schema_of_variant(F.try_variant_get(v, "$.s", "variant"))
-    t_kind = F.schema_of_variant(F.try_variant_get(v, "$.T", "variant"))
-    t_value = F.try_variant_get(v, "$.T", "bigint")
-    t_ok = (t_kind.isin(*INTEGER_TYPES) | (t_kind.startswith("DECIMAL(") & t_kind.endswith(",0)"))) & t_value.isNotNull()
-    p_ok, price = _numeric(v, "p")
-    q_ok, quantity = _numeric(v, "q")
-    outcome = (F.when(v.isNull(), F.lit(BAD_JSON))
-               .when(~root_kind.startswith("OBJECT") | ~e_ok, F.lit(NOT_TRADE))
-               .when(~(present("s") & present("p") & present("q") & present("T")), F.lit(MISSING_KEY))
-               .when(~F.coalesce((s_kind == "STRING") & t_ok & p_ok & q_ok, F.lit(False)), F.lit(BAD_VALUE))
+    fields = parsed.select(
+        "*", v.isNull().alias("_bad_json"), F.schema_of_variant(v).alias("_root_kind"),
+        *_field_columns(v, "e"), *_field_columns(v, "s"), *_field_columns(v, "p"), *_field_columns(v, "q"),
+        *_field_columns(v, "T"), F.try_variant_get(v, "$.T", "bigint").alias("T_value"))
+    e_ok = F.coalesce((F.col("e_kind") == "STRING") & (F.col("e_text") == "trade"), F.lit(False))
+    t_kind = F.col("T_kind")
+    t_ok = F.coalesce((t_kind.isin(*INTEGER_TYPES) | (t_kind.startswith("DECIMAL(") & t_kind.endswith(",0)")))
+                      & F.col("T_value").isNotNull(), F.lit(False))
+    p_ok, price = _numeric("p")
+    q_ok, quantity = _numeric("q")
+    s_ok = F.coalesce(F.col("s_kind") == "STRING", F.lit(False))
+    outcome = (F.when(F.col("_bad_json"), F.lit(BAD_JSON))
+               .when(~F.coalesce(F.col("_root_kind").startswith("OBJECT"), F.lit(False)) | ~e_ok, F.lit(NOT_TRADE))
+               .when(~(F.col("s_present") & F.col("p_present") & F.col("q_present") & F.col("T_present")),
+                     F.lit(MISSING_KEY))
+               .when(~(s_ok & t_ok & p_ok & q_ok), F.lit(BAD_VALUE))
                .otherwise(F.lit(ACCEPTED)))
-    accepted = outcome == ACCEPTED
-    return (staged.withColumn("outcome", outcome)
-            .withColumn("symbol", F.when(accepted, F.try_variant_get(v, "$.s", "string")))
-            .withColumn("price", F.when(accepted, price))
-            .withColumn("quantity", F.when(accepted, quantity))
-            .withColumn("event_time_ms", F.when(accepted, t_value))
-            .drop("_v"))
+    classified = fields.select("*", outcome.alias("outcome"), price.alias("_price"), quantity.alias("_quantity"))
+    accepted = F.col("outcome") == ACCEPTED
+    return classified.select(
+        *df.columns, "outcome",
+        F.when(accepted, F.col("s_text")).alias("symbol"),
+        F.when(accepted, F.col("_price")).alias("price"),
+        F.when(accepted, F.col("_quantity")).alias("quantity"),
+        F.when(accepted, F.col("T_value")).alias("event_time_ms"))
 
 
 def parse_trades(df: DataFrame, now: str, column: str = "payload", key: str = "recv_seq") -> DataFrame:
