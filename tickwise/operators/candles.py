@@ -140,3 +140,33 @@ def series_bounds(latest: DataFrame) -> DataFrame:
 def with_log_date(df: DataFrame, ts: str = "window_start") -> DataFrame:
     """Add ``trade_date``: the timestamp's UTC midnight."""
     return df.withColumn("trade_date", F.date_trunc("day", F.col(ts)))
+
+
+# DuckDB statement stating the newest revision per candle over a ``candle_log`` view.
+LATEST_CANDLES_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol, window_start ORDER BY updated_at DESC, batch_id DESC) AS rn
+  FROM candle_log
+)
+SELECT md5(coalesce(symbol, '') || '-' || coalesce(strftime(window_start AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S'), ''))
+         AS candle_id,
+       batch_id AS batch_number, symbol,
+       window_start AT TIME ZONE 'UTC' AS start_time, window_end AT TIME ZONE 'UTC' AS end_time,
+       open AS open_price, high AS highest_price, low AS lowest_price, close AS close_price,
+       volume AS trade_volume, num_trades AS total_trades, updated_at AT TIME ZONE 'UTC' AS last_updated,
+       1 AS row_num
+FROM ranked WHERE rn = 1
+"""
+
+# DuckDB statement for the series bounds over a ``candle_log`` view.
+SERIES_BOUNDS_SQL = """
+WITH latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, window_start ORDER BY updated_at DESC, batch_id DESC) AS rn
+    FROM candle_log) WHERE rn = 1
+)
+SELECT symbol, min(window_start AT TIME ZONE 'UTC') AS first_seen_at,
+       (SELECT min(window_start AT TIME ZONE 'UTC') FROM latest) AS min_timestamp,
+       (SELECT max(window_end AT TIME ZONE 'UTC') FROM latest) AS max_timestamp
+FROM latest GROUP BY symbol
+"""

@@ -66,3 +66,10 @@ def market_breadth(frame: DataFrame, leader: str = DOMINANCE_LEADER) -> DataFram
                         F.when(F.col("active_coins") > 0, F.col("_above").cast("double") / F.col("active_coins")))
             .withColumn("market_sentiment_state", market_sentiment(F.col("avg_market_rsi")))
             .select(*BREADTH_COLUMNS))
+
+
+# DuckDB statement for the symbol dimension over a ``trading_pairs`` view.
+SYMBOL_DIMENSION_SQL = """
+SELECT md5(coalesce(symbol_code, '')) AS symbol_id, symbol_code, base_asset_name, quote_asset, exchange, sector
+FROM trading_pairs
+"""

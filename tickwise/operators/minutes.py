@@ -262,3 +262,62 @@ def candle_grid(latest: DataFrame, last_end: Column | None = None) -> DataFrame:
     grid = days.select("symbol", F.explode(F.sequence(lo, hi)).alias("mm"))
     return grid.select("symbol", minute_timestamp(F.col("mm")).alias("window_start"),
                        minute_timestamp(F.col("mm") + 1).alias("window_end"))
+
+
+# DuckDB statement for the gap-filled series in its plain form (grid, left join,
+# forward fill over each whole symbol) over a ``candle_log`` view.
+CONTINUOUS_CANDLES_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol, window_start ORDER BY updated_at DESC, batch_id DESC) AS rn
+  FROM candle_log
+), latest AS (
+  SELECT symbol, window_start AT TIME ZONE 'UTC' AS ws, window_end AT TIME ZONE 'UTC' AS we,
+         open, high, low, close, volume, num_trades
+  FROM ranked WHERE rn = 1
+), bounds AS (
+  SELECT symbol, min(ws) AS first_ws, (SELECT max(we) FROM latest) AS last_end FROM latest GROUP BY symbol
+), grid AS (
+  SELECT symbol, unnest(generate_series(first_ws, last_end, INTERVAL 1 MINUTE)) AS ws FROM bounds
+), joined AS (
+  SELECT g.symbol, g.ws, l.open, l.high, l.low, l.close, l.volume, l.num_trades, l.symbol IS NULL AS gap
+  FROM grid g LEFT JOIN latest l ON l.symbol = g.symbol AND l.ws = g.ws
+), filled AS (
+  SELECT *, last_value(close IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY ws
+                                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ff
+  FROM joined
+)
+SELECT md5(symbol || '-' || strftime(ws, '%Y-%m-%d %H:%M:%S')) AS candle_id, symbol,
+       date_trunc('day', ws) AS trade_date, ws AS window_start, ws + INTERVAL 1 MINUTE AS window_end,
+       gap AS is_gap_filled,
+       CASE WHEN gap THEN ff ELSE coalesce(open, ff) END AS open_price,
+       CASE WHEN gap THEN ff ELSE coalesce(high, ff) END AS highest_price,
+       CASE WHEN gap THEN ff ELSE coalesce(low, ff) END AS lowest_price,
+       ff AS close_price,
+       CASE WHEN gap THEN 0.0 ELSE coalesce(volume, 0.0) END AS trade_volume,
+       CAST(CASE WHEN gap THEN 0 ELSE coalesce(num_trades, 0) END AS BIGINT) AS total_trades
+FROM filled
+"""
+
+# DuckDB statement for the indicators on top of the plain series.
+TECHNICAL_INDICATORS_SQL = """
+WITH c AS (""" + CONTINUOUS_CANDLES_SQL + """), d AS (
+  SELECT *, lag(close_price) OVER w AS prev_price FROM c WINDOW w AS (PARTITION BY symbol ORDER BY window_start)
+), g AS (
+  SELECT *, close_price - prev_price AS diff,
+         CASE WHEN close_price - prev_price > 0 THEN close_price - prev_price ELSE 0 END AS gain,
+         CASE WHEN close_price - prev_price < 0 THEN prev_price - close_price ELSE 0 END AS loss
+  FROM d
+), s AS (
+  SELECT *,
+    avg(close_price) OVER (PARTITION BY symbol ORDER BY window_start ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS sma_5,
+    avg(close_price) OVER (PARTITION BY symbol ORDER BY window_start ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS sma_20,
+    avg(gain) OVER (PARTITION BY symbol ORDER BY window_start ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) AS avg_gain_14,
+    avg(loss) OVER (PARTITION BY symbol ORDER BY window_start ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) AS avg_loss_14
+  FROM g
+)
+SELECT candle_id, symbol, trade_date, window_start, window_end, is_gap_filled, open_price, highest_price,
+       lowest_price, close_price, trade_volume, total_trades, prev_price, diff, gain, loss, sma_5, sma_20,
+       avg_gain_14, avg_loss_14,
+       CASE WHEN avg_loss_14 = 0 THEN 100.0 ELSE 100.0 - 100.0 / (1 + avg_gain_14 / avg_loss_14) END AS rsi_14
+FROM s
+"""

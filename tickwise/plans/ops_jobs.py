@@ -226,3 +226,22 @@ def evaluate_health_alerts(spark: SparkSession, root: str) -> DataFrame:
     """All three rules over the same samples (read once and cut from lineage)."""
     samples = materialize(spark, S.read_metric_samples(spark, root), "metric_samples")
     return AL.health_alerts(samples)
+
+
+# DuckDB statements for the candle-log checks over a ``candle_log`` view.
+DUPLICATE_KEY_VIOLATIONS_SQL = """
+SELECT batch_id, symbol, window_start AT TIME ZONE 'UTC' AS window_start, count(*) AS occurrences
+FROM candle_log
+WHERE batch_id IS NOT NULL AND symbol IS NOT NULL AND window_start IS NOT NULL
+GROUP BY 1, 2, 3 HAVING count(*) > 1
+"""
+RANGE_VIOLATIONS_SQL = """
+WITH latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, window_start ORDER BY updated_at DESC, batch_id DESC) AS rn
+    FROM candle_log) WHERE rn = 1
+)
+SELECT symbol, window_start AT TIME ZONE 'UTC' AS start_time, 'close_price > 0' AS rule FROM latest WHERE close <= 0
+UNION ALL
+SELECT symbol, window_start AT TIME ZONE 'UTC', 'trade_volume >= 0' FROM latest WHERE volume < 0
+"""

@@ -139,3 +139,8 @@ def live_signals(analysis: DataFrame, symbol: str = DEFAULT_SYMBOL, k: int = 10)
 def list_symbols(pairs: DataFrame) -> DataFrame:
     """Distinct listed symbol codes in ascending code-point order."""
     return pairs.select("symbol_code").where(F.col("symbol_code").isNotNull()).distinct().orderBy("symbol_code")
+
+
+# DuckDB statements for the seed lookups over a ``trading_pairs`` view.
+LIST_SYMBOLS_SQL = "SELECT DISTINCT symbol_code FROM trading_pairs WHERE symbol_code IS NOT NULL ORDER BY symbol_code"
+SYMBOL_INFO_SQL = "SELECT * FROM trading_pairs WHERE symbol_code = 'BTCUSDT'"
