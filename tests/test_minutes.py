@@ -101,7 +101,6 @@ def test_partitioned_series_equals_plain_form(spark):
                                             "exchange string, sector string"))
     fast_ind = M.technical_indicators(M.minute_frame(latest))
     plain = plain_series(latest)
-    key = ["symbol", "window_start"]
     got = {(r.symbol, r.window_start): r for r in fast_ind.collect()}
     want = {(r.symbol, r.window_start): r for r in plain.collect()}
     assert set(got) == set(want)
@@ -116,19 +115,16 @@ def test_partitioned_series_equals_plain_form(spark):
     for k, w in want.items():
         assert labels[k] == (w.trend_direction, w.signal_rsi), k
     assert fast.where(F.col("symbol") == "BBB").select("base_asset_name").distinct().collect()[0][0] is None
-    del key
 
 
 def test_daily_candles_match_plain_rollup(spark):
     latest = _random_latest(spark, seed=3)
     daily = {(r.symbol, r.trade_date): r for r in D.daily_candles(M.minute_frame(latest)).collect()}
     plain = plain_series(latest).withColumn("trade_date", F.date_trunc("day", "window_start"))
-    w = Window.partitionBy("symbol", "trade_date")
     ref = (plain.groupBy("symbol", "trade_date").agg(
         F.min_by("open_price", "window_start").alias("o"), F.max_by("close_price", "window_start").alias("c"),
         F.max("highest_price").alias("h"), F.min("lowest_price").alias("l"), F.sum("trade_volume").alias("v"),
         F.sum("total_trades").alias("n")))
-    del w
     for r in ref.collect():
         d = daily[(r.symbol, r.trade_date)]
         assert (d.daily_open, d.daily_close, d.daily_high, d.daily_low, d.daily_trades) == (r.o, r.c, r.h, r.l, r.n)

@@ -7,7 +7,6 @@ returns the job's result as a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickwise.functions.plan import materialize
 from tickwise.operators import candles as C
@@ -141,6 +140,3 @@ def topic_live_signals(spark: SparkSession, root: str, k: int = 10) -> DataFrame
     pairs = S.read_pairs(spark, root)
     analysis = K.technical_analysis(minute_frame_from_log(log), pairs)
     return live_signals_by_symbol(analysis, pairs, k)
-
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {"DataFrame", "SparkSession", "F"}]

@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.plan import bounded_broadcast, materialize
 from tickwise.operators import candles as C
-from tickwise.operators import daily as D
-from tickwise.operators import marts as K
 from tickwise.operators import minutes as M
 from tickwise.sources import tables as S
 from tickwise.sources import wire as WR
@@ -56,7 +54,3 @@ def decoded_trades(spark: SparkSession, root: str) -> DataFrame:
 
 def log_frame(spark: SparkSession, root: str) -> DataFrame:
     return minute_frame_from_log(S.read_candle_log(spark, root))
-
-
-__all__ = ["minute_frame_from_log", "live_signals_by_symbol", "backfill_rows", "save_dated",
-           "decoded_trades", "log_frame", "C", "D", "K", "M", "S", "WR"]

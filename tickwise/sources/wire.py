@@ -13,7 +13,7 @@ Spark ships no Avro codec without the external spark-avro package, and its
 built-in functions cannot reinterpret eight bytes as a double (or back) without
 losing NaN payloads. Decoding and encoding therefore run as ``mapInArrow``
 tasks: each Arrow batch is parsed with vectorised NumPy over the raw value
-buffer, so there is no per-row Python and no work passes through the driver.
+buffer, so there is no per-row Python and no data is collected to the Spark driver.
 Everything around the codec (filters, timestamps, aggregation) stays in Spark.
 """
 
