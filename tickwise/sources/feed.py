@@ -88,15 +88,26 @@ def classify_messages(df: DataFrame, column: str = "payload") -> DataFrame:
 
 
 def parse_trades(df: DataFrame, now: str, column: str = "payload", key: str = "recv_seq") -> DataFrame:
-    """Accepted trade messages as trades, stamped with ``processing_time = now``."""
+    """Accepted trade messages as trades, stamped with ``processing_time = now``.
+
+    Each message yields zero or one trade through a generator, so the
+    acceptance rules run once per message rather than being copied into a
+    pushed-down filter.
+    """
+    classified = classify_messages(df, column)
+    trade = F.struct("symbol", "price", "quantity", "event_time_ms")
+    one = F.when(F.col("outcome") == ACCEPTED, F.array(trade)).otherwise(F.array().cast("array<" + _TRADE_TYPE + ">"))
+    trades = classified.select(key, F.inline(one))
     ms = F.col("event_time_ms")
     limit = 9_223_372_036_854_775
-    return (classify_messages(df, column).where(F.col("outcome") == ACCEPTED)
-            .select(key, "symbol", "price", "quantity",
-                    F.when(ms.between(-limit, limit), F.timestamp_millis(ms)).alias("event_time"),
-                    F.to_timestamp(F.lit(now)).alias("processing_time"),
-                    "event_time_ms",
-                    F.unix_millis(F.to_timestamp(F.lit(now))).alias("processing_time_ms")))
+    now_ts = F.to_timestamp(F.lit(now))
+    return trades.select(key, "symbol", "price", "quantity",
+                         F.when(ms.between(-limit, limit), F.timestamp_millis(ms)).alias("event_time"),
+                         now_ts.alias("processing_time"), "event_time_ms",
+                         F.unix_millis(now_ts).alias("processing_time_ms"))
+
+
+_TRADE_TYPE = "struct<symbol:string,price:double,quantity:double,event_time_ms:bigint>"
 
 
 def tracked_trades(trades: DataFrame, pairs: DataFrame) -> DataFrame:
