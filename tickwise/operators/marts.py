@@ -73,3 +73,70 @@ SYMBOL_DIMENSION_SQL = """
 SELECT md5(coalesce(symbol_code, '')) AS symbol_id, symbol_code, base_asset_name, quote_asset, exchange, sector
 FROM trading_pairs
 """
+
+
+def analysis_sql(indicators_sql: str) -> str:
+    """DuckDB statement for the analysis mart on top of the plain indicator series.
+
+    Signals use exact decimal sums of closes rounded to 8 places.
+    """
+    return """
+WITH i AS (""" + indicators_sql + """), d AS (
+  SELECT *, TRY_CAST(close_price AS DECIMAL(17,8)) AS cd FROM i
+), e AS (
+  SELECT *, cd - lag(cd) OVER (PARTITION BY symbol ORDER BY window_start) AS dd FROM d
+), s AS (
+  SELECT *,
+    sum(cd) OVER (PARTITION BY symbol ORDER BY window_start ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS s5,
+    count(cd) OVER (PARTITION BY symbol ORDER BY window_start ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS n5,
+    sum(cd) OVER (PARTITION BY symbol ORDER BY window_start ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS s20,
+    count(cd) OVER (PARTITION BY symbol ORDER BY window_start ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS n20,
+    sum(CASE WHEN dd > 0 THEN dd ELSE 0 END)
+      OVER (PARTITION BY symbol ORDER BY window_start ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) AS g14,
+    sum(CASE WHEN dd < 0 THEN -dd ELSE 0 END)
+      OVER (PARTITION BY symbol ORDER BY window_start ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) AS l14
+  FROM e
+), t AS (
+  SELECT *,
+    CASE WHEN s5 * n20 > s20 * n5 THEN 'uptrend' WHEN s5 * n20 < s20 * n5 THEN 'downtrend' ELSE 'neutral' END AS trend,
+    CASE WHEN l14 = 0 OR 3 * g14 > 7 * l14 THEN 'overbought' WHEN 7 * g14 < 3 * l14 THEN 'oversold'
+         ELSE 'neutral' END AS sig
+  FROM s
+)
+SELECT t.candle_id, t.symbol, p.base_asset_name, p.quote_asset, p.exchange, p.sector, t.trade_date, t.window_start,
+       t.window_end, t.open_price, t.highest_price, t.lowest_price, t.close_price, t.trade_volume, t.total_trades,
+       t.is_gap_filled, t.sma_5, t.sma_20, t.rsi_14, t.sig AS signal_rsi, t.trend AS trend_direction,
+       CASE WHEN t.trend = 'uptrend' AND t.sig = 'oversold' THEN 'strong_buy'
+            WHEN t.trend = 'downtrend' AND t.sig = 'overbought' THEN 'strong_sell' ELSE 'hold' END
+         AS trade_recommendation
+FROM t LEFT JOIN trading_pairs p ON p.symbol_code = t.symbol
+"""
+
+
+def breadth_sql(indicators_sql: str) -> str:
+    """DuckDB statement for the market-breadth mart on top of the plain indicator series."""
+    return """
+WITH i AS (""" + indicators_sql + """), d AS (
+  SELECT *, TRY_CAST(close_price AS DECIMAL(17,8)) AS cd FROM i
+), s AS (
+  SELECT *,
+    sum(cd) OVER (PARTITION BY symbol ORDER BY window_start ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS s20,
+    count(cd) OVER (PARTITION BY symbol ORDER BY window_start ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS n20
+  FROM d
+), m AS (
+  SELECT trade_date, window_start, window_end, count(symbol) AS active_coins,
+         sum(trade_volume * close_price) AS total_market_volume,
+         CAST(sum(total_trades) AS BIGINT) AS total_market_trades, avg(rsi_14) AS avg_market_rsi,
+         sum(CASE WHEN symbol = 'BTCUSDT' THEN trade_volume * close_price ELSE 0 END) AS lead_volume,
+         count(*) FILTER (WHERE cd * n20 > s20) AS above
+  FROM s GROUP BY trade_date, window_start, window_end
+)
+SELECT trade_date, window_start, window_end, active_coins, total_market_volume, total_market_trades, avg_market_rsi,
+       CASE WHEN total_market_volume > 0 THEN lead_volume / total_market_volume ELSE 0.0 END
+         AS btc_volume_dominance_pct,
+       CASE WHEN active_coins > 0 THEN above / active_coins END AS market_breadth_pct,
+       CASE WHEN round(avg_market_rsi, 9) > 70 THEN 'Extreme Greed' WHEN round(avg_market_rsi, 9) > 60 THEN 'Greed'
+            WHEN round(avg_market_rsi, 9) < 30 THEN 'Extreme Fear' WHEN round(avg_market_rsi, 9) < 40 THEN 'Fear'
+            ELSE 'Neutral' END AS market_sentiment_state
+FROM m
+"""
