@@ -14,6 +14,11 @@ from pyspark.sql import types as T
 from tickwise.functions.keys import timestamp_key
 
 CANDLE_COLUMNS = ("symbol", "window_start", "window_end", "open", "high", "low", "close", "volume", "num_trades")
+# Last-resort ordering among revisions with equal write time and batch id.
+TIE_BREAK_COLUMNS = ("close", "open", "high", "low", "num_trades", "volume", "window_end")
+NEWEST_FIRST_SQL = ("updated_at DESC, batch_id DESC, close DESC NULLS LAST, open DESC NULLS LAST, "
+                    "high DESC NULLS LAST, low DESC NULLS LAST, num_trades DESC NULLS LAST, "
+                    "volume DESC NULLS LAST, window_end DESC NULLS LAST")
 
 # Bit layout of the packed trade-order key (see ``_order_key``).
 _OFFSET_BITS = 64
@@ -88,10 +93,13 @@ def ohlcv(trades: DataFrame, interval: str = "1 minute",
 def latest_revision(log: DataFrame) -> DataFrame:
     """Newest revision of each candle: greatest ``updated_at``, then greatest ``batch_id``.
 
+    Rows still tied should be repeats; when copies differ (a copy with a field
+    missing), the most complete one wins, so the choice is deterministic.
     ``row_number() == 1`` lets Spark insert a per-partition group limit before
     the shuffle, so only one row per key and map task crosses the network.
     """
-    w = Window.partitionBy("symbol", "window_start").orderBy(F.desc("updated_at"), F.desc("batch_id"))
+    w = Window.partitionBy("symbol", "window_start").orderBy(
+        F.desc("updated_at"), F.desc("batch_id"), *[F.desc_nulls_last(c) for c in TIE_BREAK_COLUMNS])
     return log.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
@@ -145,7 +153,7 @@ def with_log_date(df: DataFrame, ts: str = "window_start") -> DataFrame:
 # DuckDB statement stating the newest revision per candle over a ``candle_log`` view.
 LATEST_CANDLES_SQL = """
 WITH ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY symbol, window_start ORDER BY updated_at DESC, batch_id DESC) AS rn
+  SELECT *, row_number() OVER (PARTITION BY symbol, window_start ORDER BY """ + NEWEST_FIRST_SQL + """) AS rn
   FROM candle_log
 )
 SELECT md5(coalesce(symbol, '') || '-' || coalesce(strftime(window_start AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S'), ''))
@@ -162,7 +170,7 @@ FROM ranked WHERE rn = 1
 SERIES_BOUNDS_SQL = """
 WITH latest AS (
   SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY symbol, window_start ORDER BY updated_at DESC, batch_id DESC) AS rn
+    SELECT *, row_number() OVER (PARTITION BY symbol, window_start ORDER BY """ + NEWEST_FIRST_SQL + """) AS rn
     FROM candle_log) WHERE rn = 1
 )
 SELECT symbol, min(window_start AT TIME ZONE 'UTC') AS first_seen_at,

@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.keys import timestamp_key
+from tickwise.operators.candles import NEWEST_FIRST_SQL
 from tickwise.functions.signals import rsi_value
 
 MINUTES_PER_DAY = 1440
@@ -268,7 +269,7 @@ def candle_grid(latest: DataFrame, last_end: Column | None = None) -> DataFrame:
 # forward fill over each whole symbol) over a ``candle_log`` view.
 CONTINUOUS_CANDLES_SQL = """
 WITH ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY symbol, window_start ORDER BY updated_at DESC, batch_id DESC) AS rn
+  SELECT *, row_number() OVER (PARTITION BY symbol, window_start ORDER BY """ + NEWEST_FIRST_SQL + """) AS rn
   FROM candle_log
 ), latest AS (
   SELECT symbol, window_start AT TIME ZONE 'UTC' AS ws, window_end AT TIME ZONE 'UTC' AS we,

@@ -238,7 +238,7 @@ GROUP BY 1, 2, 3 HAVING count(*) > 1
 RANGE_VIOLATIONS_SQL = """
 WITH latest AS (
   SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY symbol, window_start ORDER BY updated_at DESC, batch_id DESC) AS rn
+    SELECT *, row_number() OVER (PARTITION BY symbol, window_start ORDER BY """ + C.NEWEST_FIRST_SQL + """) AS rn
     FROM candle_log) WHERE rn = 1
 )
 SELECT symbol, window_start AT TIME ZONE 'UTC' AS start_time, 'close_price > 0' AS rule FROM latest WHERE close <= 0
