@@ -67,3 +67,64 @@ def test_spark_decode_fails_by_default_and_drops_on_request(spark):
         wire.decode_trades(df).collect()
     rejects = wire.quarantine_records(df).collect()
     assert [(r.kafka_offset, r.reason) for r in rejects] == [(2, "bad_magic")]
+
+
+def _python_decode(value):
+    """Straightforward per-record decoder used as the independent check."""
+    import struct
+    if value is None:
+        return "null_value", None
+    if len(value) < 5:
+        return "short_value", None
+    if value[0] != 0:
+        return "bad_magic", None
+    if struct.unpack(">I", value[1:5])[0] != 1:
+        return "unknown_schema", None
+    pos = 5
+
+    def varint(pos):
+        shift = acc = 0
+        for _ in range(10):
+            if pos >= len(value):
+                raise ValueError
+            b = value[pos]
+            pos += 1
+            acc |= (b & 0x7F) << shift
+            shift += 7
+            if b < 0x80:
+                return (acc >> 1) ^ -(acc & 1), pos
+        raise ValueError
+    try:
+        n, pos = varint(pos)
+        if n < 0 or pos + n > len(value):
+            raise ValueError
+        symbol = value[pos:pos + n].decode("utf-8")
+        pos += n
+        if pos + 16 > len(value):
+            raise ValueError
+        price, qty = struct.unpack("<dd", value[pos:pos + 16])
+        pos += 16
+        et, pos = varint(pos)
+        pt, pos = varint(pos)
+        if pos != len(value):
+            raise ValueError
+    except (ValueError, UnicodeDecodeError):
+        return "bad_body", None
+    return None, (symbol, price, qty, et, pt)
+
+
+def test_decoder_matches_per_record_decoding(data_root):
+    import math
+
+    import pyarrow.parquet as pq
+    table = pq.read_table(f"{data_root}/sf0.001/wire_records.parquet", columns=["record_value"])
+    column = table.column("record_value")
+    out = wire.decode_values(column)
+    fields = ("symbol", "price", "quantity", "event_time_ms", "processing_time_ms")
+    for i, value in enumerate(column.to_pylist()):
+        reason, decoded = _python_decode(value)
+        assert out["reason"][i].as_py() == reason
+        if decoded is not None:
+            got = tuple(out[f][i].as_py() for f in fields)
+            for g, w in zip(got, decoded):
+                assert g == w or (isinstance(w, float) and math.isnan(w) and math.isnan(g))

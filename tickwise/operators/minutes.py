@@ -72,9 +72,24 @@ def minute_timestamp(minute: Column) -> Column:
     return F.timestamp_seconds(minute * 60)
 
 
+def grid_rows(bounds: DataFrame, last_end_us: int, since_day: int | None = None) -> int:
+    """Number of minute rows the series will have, from the per-symbol bounds (a small table)."""
+    last_m = last_end_us // MICROS_PER_MINUTE
+    lo = _minute_ceil(F.col("first_seen"))
+    if since_day is not None:
+        lo = F.greatest(lo, F.lit(since_day * MINUTES_PER_DAY - HALO))
+    total = bounds.select(F.sum(F.greatest(F.lit(last_m) - lo + 1, F.lit(0)))).collect()[0][0]
+    return int(total or 0)
+
+
+def partitions_for(df: DataFrame, rows: int, rows_per_partition: int = 1_000_000) -> int:
+    """Enough partitions to keep about ``rows_per_partition`` expanded rows per task."""
+    return max(expansion_partitions(df), -(-rows // rows_per_partition))
+
+
 def minute_frame(latest: DataFrame, last_end: Column | None = None, bounds: DataFrame | None = None,
                  since_day: int | None = None, seed: DataFrame | None = None,
-                 trailing: bool = True) -> DataFrame:
+                 trailing: bool = True, partitions: int | None = None) -> DataFrame:
     """The dense minute series with indicator and signal columns.
 
     ``latest`` holds the newest revision per symbol and minute in log naming
@@ -87,7 +102,9 @@ def minute_frame(latest: DataFrame, last_end: Column | None = None, bounds: Data
     incremental refreshes; ``latest`` must then contain every candle from
     ``HALO`` minutes before that day, and ``seed`` (``symbol, seed_close``) the
     forward-filled close at the minute before. ``trailing=False`` ends the grid
-    at the last candle start instead of the last candle end.
+    at the last candle start instead of the last candle end. ``partitions``
+    sets the parallelism of the (symbol, day) exchange (see ``partitions_for``);
+    by default it is the session's shuffle parallelism.
     """
     if last_end is None:
         last_end = latest.select(F.max("window_end")).scalar()
@@ -154,7 +171,7 @@ def minute_frame(latest: DataFrame, last_end: Column | None = None, bounds: Data
     # The rows expand about fifty-fold after this exchange (one row per minute),
     # so its size says little about the work behind it: a fixed partition count
     # keeps adaptive execution from coalescing it into a handful of tasks.
-    rows = markers.unionByName(candles).repartition(expansion_partitions(latest), "symbol", "part_day")
+    rows = markers.unionByName(candles).repartition(partitions or expansion_partitions(latest), "symbol", "part_day")
     w1 = Window.partitionBy("symbol", "part_day").orderBy(F.col("m"), F.col("is_marker").desc())
     part_end = F.least(g_m, F.col("part_day") * MINUTES_PER_DAY + (MINUTES_PER_DAY - 1))
     spans = (rows
