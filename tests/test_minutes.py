@@ -184,3 +184,12 @@ def test_surrogate_key_golden(spark):
     from tickwise.functions.keys import timestamp_key
     df = spark.createDataFrame([("BTCUSDT", dt.datetime(2023, 1, 1))], "s string, t timestamp")
     assert df.select(timestamp_key("s", "t")).collect()[0][0] == "7e4e5a386696aadb6aa293ebacd5708e"
+
+
+def test_plain_gap_operators_match_partitioned_series(spark):
+    latest = _random_latest(spark, seed=13)
+    plain = M.forward_fill(M.mark_gaps(M.candle_grid(latest), latest))
+    fast = M.continuous_candles(M.minute_frame(latest)).drop("candle_id", "trade_date")
+    cols = plain.columns
+    assert plain.exceptAll(fast.select(*cols)).count() == 0
+    assert fast.select(*cols).exceptAll(plain).count() == 0

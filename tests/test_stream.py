@@ -65,3 +65,18 @@ def test_archive_restart_writes_each_record_once(spark):
     archive = SC.read_archive(spark, f"{work}/archive")
     assert archive.count() == 5
     assert {r.event_date for r in archive.collect()} == {dt.date(2024, 1, 1)}
+
+
+def test_preview_shows_candles_with_trade_count(spark):
+    work = scratch_path(spark, f"preview-test-{uuid.uuid4().hex[:6]}")
+    _write_topic(spark, f"{work}/topic")
+    source = SC.read_trade_stream(spark, f"{work}/topic", fmt="parquet", options={"recursiveFileLookup": "true"})
+    name = f"preview_{uuid.uuid4().hex[:8]}"
+    query = SC.preview_candles(SC.stream_candles(source), trigger="1 second", sink="memory", query_name=name)
+    try:
+        query.processAllAvailable()
+        shown = spark.sql(f"SELECT * FROM {name}")
+        assert "number_of_trades" in shown.columns
+        assert shown.agg(F.sum("number_of_trades")).collect()[0][0] >= 4
+    finally:
+        query.stop()

@@ -339,3 +339,30 @@ SELECT candle_id, symbol, trade_date, window_start, window_end, is_gap_filled, o
        CASE WHEN avg_loss_14 = 0 THEN 100.0 ELSE 100.0 - 100.0 / (1 + avg_gain_14 / avg_loss_14) END AS rsi_14
 FROM s
 """
+
+
+def mark_gaps(grid: DataFrame, latest: DataFrame) -> DataFrame:
+    """Plain form: left-join the grid to the latest candles; a miss is a gap with zero volume and trades.
+
+    For small inputs and checks; ``minute_frame`` does the same work
+    partitioned by (symbol, day).
+    """
+    joined = grid.join(latest.drop("window_end"), ["symbol", "window_start"], "left")
+    return joined.select(
+        "symbol", "window_start", "window_end", F.col("volume").isNull().alias("is_gap_filled"),
+        "open", "high", "low", "close",
+        F.coalesce("volume", F.lit(0.0)).alias("trade_volume"),
+        F.coalesce("num_trades", F.lit(0).cast("long")).alias("total_trades"))
+
+
+def forward_fill(marked: DataFrame) -> DataFrame:
+    """Plain form: each missing price takes the last non-null close of its symbol (one window per symbol)."""
+    w = Window.partitionBy("symbol").orderBy("window_start").rowsBetween(Window.unboundedPreceding, 0)
+    ffill = F.last("close", ignorenulls=True).over(w)
+    gap = F.col("is_gap_filled")
+    return marked.withColumn("_ff", ffill).select(
+        "symbol", "window_start", "window_end", "is_gap_filled",
+        F.when(gap, F.col("_ff")).otherwise(F.coalesce("open", "_ff")).alias("open_price"),
+        F.when(gap, F.col("_ff")).otherwise(F.coalesce("high", "_ff")).alias("highest_price"),
+        F.when(gap, F.col("_ff")).otherwise(F.coalesce("low", "_ff")).alias("lowest_price"),
+        F.col("_ff").alias("close_price"), "trade_volume", "total_trades")

@@ -72,3 +72,17 @@ def with_series(df: DataFrame) -> DataFrame:
     sorted_labels = F.array_sort("labels")
     return (df.withColumn("label_map", F.map_from_entries(sorted_labels))
               .withColumn("series", F.concat(F.col("metric"), F.lit("|"), F.to_json(sorted_labels))))
+
+
+def read_candle_log_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None,
+                         partition_column: str = "batch_id", lower: int = 0, upper: int = 1 << 31,
+                         partitions: int = 64) -> DataFrame:
+    """The candle log from a database table, read in parallel ranges of ``partition_column``."""
+    return (spark.read.jdbc(url, table, column=partition_column, lowerBound=lower, upperBound=upper,
+                            numPartitions=partitions, properties=properties or {})
+            .select(*CANDLE_LOG_COLUMNS))
+
+
+def write_candle_log_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:
+    """Append candle-log rows to a database table."""
+    df.select(*CANDLE_LOG_COLUMNS).write.mode("append").jdbc(url, table, properties=properties or {})
