@@ -35,17 +35,16 @@ def export_table(df: DataFrame, path: str, predicate: Column | None = None) -> i
     """Write rows (optionally filtered) as header-less CSV, replacing earlier output.
 
     Nothing is written, and earlier output is left in place, when no row
-    qualifies. Returns the number of rows written. Errors propagate.
+    qualifies. Returns the number of rows written. The input is scanned again
+    for the count rather than cached, so a large export never sits in executor
+    memory; on stored, date-partitioned tables both scans are pruned to the day.
+    Errors propagate.
     """
     rows = df.where(predicate) if predicate is not None else df
-    rows = rows.cache()
-    try:
-        count = rows.count()
-        if count:
-            rows.write.mode("overwrite").option("header", False).csv(path)
-        return count
-    finally:
-        rows.unpersist()
+    if not rows.limit(1).count():
+        return 0
+    rows.write.mode("overwrite").option("header", False).csv(path)
+    return rows.count()
 
 
 def export_snapshot(tables: dict[str, DataFrame], root: str, day: str,
