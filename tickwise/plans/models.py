@@ -41,10 +41,21 @@ def backfill_rows(trades: DataFrame, batch_id: int = 0, now: str = "2026-06-15 0
         F.to_timestamp(F.lit(now)).alias("updated_at"))
 
 
+def dated_layout(df: DataFrame) -> DataFrame:
+    """Range-partition rows by (trade_date, symbol) before a date-partitioned write.
+
+    Each task then holds a contiguous run of dates and symbols, so it writes
+    into one or two date folders (few, large files), and a heavy day is split
+    across tasks by symbol instead of landing in one.
+    """
+    keys = ["trade_date", "symbol"] if "symbol" in df.columns else ["trade_date"]
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(parts, *keys)
+
+
 def save_dated(spark: SparkSession, df: DataFrame, name: str, sort_by: tuple[str, ...] = ("symbol",)) -> DataFrame:
-    """Write a table partitioned by ``trade_date`` (grouped by date and symbol) and read it back."""
-    laid_out = df.repartition("trade_date", "symbol") if "symbol" in df.columns else df.repartition("trade_date")
-    return materialize(spark, laid_out, name, partition_by=("trade_date",), sort_by=sort_by)
+    """Write a table partitioned by ``trade_date`` and read it back."""
+    return materialize(spark, dated_layout(df), name, partition_by=("trade_date",), sort_by=sort_by)
 
 
 def decoded_trades(spark: SparkSession, root: str) -> DataFrame:
