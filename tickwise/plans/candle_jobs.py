@@ -13,7 +13,7 @@ from tickwise.operators import candles as C
 from tickwise.operators import daily as D
 from tickwise.operators import marts as K
 from tickwise.operators import minutes as M
-from tickwise.plans.models import (backfill_rows, decoded_trades, live_signals_by_symbol, log_frame,
+from tickwise.plans.models import (backfill_rows, backfilled_log, decoded_trades, live_signals_by_symbol, log_frame,
                                    minute_frame_from_log, save_dated)
 from tickwise.sources import tables as S
 from tickwise.sources import wire as WR
@@ -136,7 +136,7 @@ def topic_live_signals(spark: SparkSession, root: str, k: int = 10) -> DataFrame
     Candles are rebuilt from the topic as a backfill does, treated as the whole
     candle log, and run through gap filling, indicators and the analysis mart.
     """
-    log = backfill_rows(decoded_trades(spark, root))
+    log = backfilled_log(spark, root)
     pairs = S.read_pairs(spark, root)
     analysis = K.technical_analysis(minute_frame_from_log(log), pairs)
     return live_signals_by_symbol(analysis, pairs, k)

@@ -19,8 +19,14 @@ from tickwise.sources import wire as WR
 
 
 def minute_frame_from_log(log: DataFrame) -> DataFrame:
-    """The dense minute frame (continuous candles, indicators, signal sums) from a candle log."""
-    return M.minute_frame(C.latest_revision(log))
+    """The dense minute frame (continuous candles, indicators, signal sums) from a candle log.
+
+    The latest revisions feed three parts of the plan (the global last end,
+    each symbol's bounds and the candles themselves), so they are written once
+    to the shared folder and read back instead of being recomputed.
+    """
+    latest = materialize(log.sparkSession, C.latest_revision(log), "latest_candles")
+    return M.minute_frame(latest)
 
 
 def live_signals_by_symbol(analysis: DataFrame, pairs: DataFrame, k: int = 10) -> DataFrame:
@@ -54,8 +60,14 @@ def dated_layout(df: DataFrame) -> DataFrame:
 
 
 def save_dated(spark: SparkSession, df: DataFrame, name: str, sort_by: tuple[str, ...] = ("symbol",)) -> DataFrame:
-    """Write a table partitioned by ``trade_date`` and read it back."""
-    return materialize(spark, dated_layout(df), name, partition_by=("trade_date",), sort_by=sort_by)
+    """Write a table partitioned by ``trade_date`` and read it back.
+
+    The rows keep the partitioning they were computed in (the minute series
+    is already grouped by symbol and day), so the write needs no further
+    shuffle; range sampling would recompute the whole plan. The refresh job,
+    which writes from a staged copy, uses ``dated_layout`` instead.
+    """
+    return materialize(spark, df, name, partition_by=("trade_date",), sort_by=sort_by)
 
 
 def decoded_trades(spark: SparkSession, root: str) -> DataFrame:
@@ -63,5 +75,10 @@ def decoded_trades(spark: SparkSession, root: str) -> DataFrame:
     return WR.decode_trades(S.read_wire_records(spark, root), drop_invalid=True)
 
 
+def backfilled_log(spark: SparkSession, root: str) -> DataFrame:
+    """The whole topic rebuilt into candle-log rows, written once to the shared folder."""
+    return materialize(spark, backfill_rows(decoded_trades(spark, root)), "backfill_log")
+
+
 def log_frame(spark: SparkSession, root: str) -> DataFrame:
     return minute_frame_from_log(S.read_candle_log(spark, root))
