@@ -62,3 +62,8 @@ def test_reject_summary_accounts_for_every_message(spark, data_root):
     messages = tables.read_feed_messages(spark, f"{data_root}/sf0.001")
     total = sum(r.messages for r in feed.reject_summary(messages).collect())
     assert total == messages.count()
+
+
+def test_repeated_key_keeps_last_value(spark):
+    got = _classify(spark, ['{"e":"trade","s":"X","p":"1","q":"1","T":1,"T":2}'])
+    assert got[0].outcome == "accepted" and got[0].event_time_ms == 2

@@ -16,6 +16,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # A JSON object or label set naming a key twice keeps the last value.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -42,7 +45,8 @@ def build_session(app_name: str = "tickwise", master: str | None = None,
 
 def apply_job_conf(spark: SparkSession) -> None:
     """Apply the runtime SQL settings the jobs depend on to an existing session."""
-    for key in ("spark.sql.session.timeZone", "spark.sql.sources.partitionOverwriteMode"):
+    for key in ("spark.sql.session.timeZone", "spark.sql.sources.partitionOverwriteMode",
+                "spark.sql.variant.allowDuplicateKeys", "spark.sql.mapKeyDedupPolicy"):
         spark.conf.set(key, DEFAULT_CONF[key])
 
 
