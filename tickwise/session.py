@@ -43,11 +43,19 @@ def build_session(app_name: str = "tickwise", master: str | None = None,
     return spark
 
 
+JOB_CONF_KEYS = ("spark.sql.session.timeZone", "spark.sql.variant.allowDuplicateKeys",
+                 "spark.sql.mapKeyDedupPolicy")
+
+
 def apply_job_conf(spark: SparkSession) -> None:
-    """Apply the runtime SQL settings the jobs depend on to an existing session."""
-    for key in ("spark.sql.session.timeZone", "spark.sql.sources.partitionOverwriteMode",
-                "spark.sql.variant.allowDuplicateKeys", "spark.sql.mapKeyDedupPolicy"):
-        spark.conf.set(key, DEFAULT_CONF[key])
+    """Apply the runtime SQL settings the jobs' results depend on to an existing session.
+
+    Window bounds, trade dates and keys are UTC wall-clock values, so the
+    session time zone must be UTC whichever session runs the job.
+    """
+    for key in JOB_CONF_KEYS:
+        if spark.conf.get(key, None) != DEFAULT_CONF[key]:
+            spark.conf.set(key, DEFAULT_CONF[key])
 
 
 def shared_root(spark: SparkSession) -> str:

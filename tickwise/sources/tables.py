@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickwise.session import apply_job_conf
+
 CANDLE_LOG_COLUMNS = ("batch_id", "symbol", "window_start", "window_end", "open", "high", "low",
                       "close", "volume", "num_trades", "updated_at")
 PAIR_COLUMNS = ("symbol_code", "base_asset_name", "quote_asset", "exchange", "sector")
@@ -23,6 +25,8 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Read one stored table; the session is switched to the UTC settings the jobs rely on."""
+    apply_job_conf(spark)
     df = spark.read.parquet(table_path(root, name))
     return df.select(*columns) if columns else df
 
