@@ -34,7 +34,10 @@ def upsert_by_key(spark: SparkSession, target_path: str, delta: DataFrame, key:
 
     The merged partitions are staged under the shared folder before the
     target's partitions are overwritten, so a rerun after an interruption
-    gives the same table; applying the same delta twice changes nothing.
+    gives the same table; applying the same delta twice changes nothing. A
+    delta whose plan reads the target (a high-water mark, say) should be
+    written out before it is applied a second time, since the target's files
+    change underneath it.
     """
     target = spark.read.parquet(target_path)
     delta = materialize(spark, delta.select(*target.columns), "upsert-delta")
