@@ -130,8 +130,7 @@ def latest_candles(log: DataFrame) -> DataFrame:
 def candle_revisions(log: DataFrame) -> DataFrame:
     """One row per (batch, symbol, window): the newest write of that key; replays collapse."""
     w = Window.partitionBy("batch_id", "symbol", "window_start").orderBy(
-        F.desc("updated_at"), F.desc_nulls_last("window_end"), F.desc_nulls_last("num_trades"),
-        F.desc_nulls_last("volume"), F.desc_nulls_last("close"))
+        F.desc("updated_at"), *[F.desc_nulls_last(c) for c in TIE_BREAK_COLUMNS])
     return (log.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
                .select("batch_id", "symbol", "window_start", "window_end", "open", "high", "low", "close",
                        "volume", "num_trades", "updated_at"))
@@ -178,3 +177,13 @@ SELECT symbol, min(window_start AT TIME ZONE 'UTC') AS first_seen_at,
        (SELECT max(window_end AT TIME ZONE 'UTC') FROM latest) AS max_timestamp
 FROM latest GROUP BY symbol
 """
+
+# DuckDB statement for the per-batch revisions over a ``candle_log`` view.
+CANDLE_REVISIONS_SQL = """
+SELECT batch_id, symbol, window_start AT TIME ZONE 'UTC' AS window_start, window_end AT TIME ZONE 'UTC' AS window_end,
+       open, high, low, close, volume, num_trades, updated_at AT TIME ZONE 'UTC' AS updated_at
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY batch_id, symbol, window_start ORDER BY """ + NEWEST_FIRST_SQL + """) AS rn
+  FROM candle_log)
+WHERE rn = 1
+"""
