@@ -245,3 +245,22 @@ SELECT symbol, window_start AT TIME ZONE 'UTC' AS start_time, 'close_price > 0'
 UNION ALL
 SELECT symbol, window_start AT TIME ZONE 'UTC', 'trade_volume >= 0' FROM latest WHERE volume < 0
 """
+NULL_VIOLATIONS_SQL = """
+WITH latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, window_start ORDER BY """ + C.NEWEST_FIRST_SQL + """) AS rn
+    FROM candle_log) WHERE rn = 1
+), s AS (
+  SELECT md5(coalesce(symbol, '') || '-' || coalesce(strftime(window_start AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S'), ''))
+           AS candle_id,
+         symbol, window_start AT TIME ZONE 'UTC' AS start_time, window_end AT TIME ZONE 'UTC' AS end_time,
+         close AS close_price, volume AS trade_volume
+  FROM latest
+)
+SELECT symbol, start_time, 'candle_id' AS column_name FROM s WHERE candle_id IS NULL
+UNION ALL SELECT symbol, start_time, 'symbol' FROM s WHERE symbol IS NULL
+UNION ALL SELECT symbol, start_time, 'start_time' FROM s WHERE start_time IS NULL
+UNION ALL SELECT symbol, start_time, 'end_time' FROM s WHERE end_time IS NULL
+UNION ALL SELECT symbol, start_time, 'close_price' FROM s WHERE close_price IS NULL
+UNION ALL SELECT symbol, start_time, 'trade_volume' FROM s WHERE trade_volume IS NULL
+"""
