@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwise.llm import decontaminate, exact_dedup, language, sentencepiece_dropout, simhash, toxicity
+from tickwise.llm import (decontaminate, exact_dedup, language, main_text, repeats, sentencepiece_dropout, sharding,
+                          simhash, toxicity)
 from tickwise.llm.documents import read_corpus
 
 
@@ -41,3 +42,18 @@ def token_segmentations(spark: SparkSession, root: str) -> DataFrame:
     """Every document as SentencePiece ids under merge-dropout, checked to decode to its text."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return sentencepiece_dropout.encode(read_corpus(spark, root, "documents", "doc_id", "text"), model)
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Every document in one of 24 shards of near-equal bytes, equal texts together."""
+    return sharding.packed_shards(spark, read_corpus(spark, root, "documents", "doc_id", "text"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.extract(read_corpus(spark, root, "pages", "page_id", "url", "html"))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Every document less the bytes of strings of 200 bytes that also occur elsewhere."""
+    return repeats.without_repeats(spark, read_corpus(spark, root, "documents", "doc_id", "text"))
