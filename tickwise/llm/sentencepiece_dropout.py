@@ -28,9 +28,9 @@ DROPOUT = 0.1
 # Different segmentations that one word can get within a seed. Long words, most of
 # which are rare, get one for each seed.
 DRAWS = 4
-LONG_WORD = 10
+LONG_WORD = 7
 # Segmented words that a Python worker keeps for reuse.
-KEPT_WORDS = 600_000
+KEPT_WORDS = 800_000
 
 
 class Segmenter:
