@@ -193,3 +193,27 @@ def test_plain_gap_operators_match_partitioned_series(spark):
     cols = plain.columns
     assert plain.exceptAll(fast.select(*cols)).count() == 0
     assert fast.select(*cols).exceptAll(plain).count() == 0
+
+
+def test_signals_count_closes_of_any_size(spark):
+    def rising(base):
+        return [_candle("AAA", m, base * (1 + 0.001 * m)) for m in range(40)]
+    pairs = spark.createDataFrame([], "symbol_code string, base_asset_name string, quote_asset string, exchange string, sector string")
+
+    def signals(rows):
+        frame = M.minute_frame(spark.createDataFrame(rows, LOG_SCHEMA))
+        analysis = K.technical_analysis(frame, pairs).orderBy("window_start")
+        return [tuple(r) for r in analysis.select("signal_rsi", "trend_direction", "trade_recommendation").collect()], \
+            [r[0] for r in K.market_breadth(frame).orderBy("window_start").select("market_breadth_pct").collect()]
+    small, large = signals(rising(2.0)), signals(rising(2e9))
+    assert small == large
+    assert small[0][30][1] == "uptrend" and small[1][30] == 1.0
+
+
+def test_close_of_a_candle_within_a_minute_is_carried(spark):
+    start = T0 + dt.timedelta(minutes=1, seconds=30)
+    within = ("AAA", start, start + dt.timedelta(minutes=1), 7.0, 7.0, 7.0, 7.0, 5.0, 2)
+    rows = [_candle("AAA", 0, 1.0), within, _candle("AAA", 3, 3.0)]
+    got = M.continuous_candles(M.minute_frame(spark.createDataFrame(rows, LOG_SCHEMA))).orderBy("window_start").collect()
+    assert [(r.close_price, r.is_gap_filled, r.trade_volume) for r in got] == [
+        (1.0, False, 1.0), (1.0, True, 0.0), (7.0, True, 0.0), (3.0, False, 1.0), (3.0, True, 0.0)]

@@ -27,26 +27,18 @@ def rsi_signal(gain_sum: Column, loss_sum: Column) -> Column:
     """``overbought`` when RSI > 70, ``oversold`` when RSI < 30, from exact gain and loss sums.
 
     RSI > 70 is G/L > 7/3, i.e. 3G > 7L (or no loss at all); RSI < 30 is 7G < 3L.
-    Products are taken as decimals so that large integer sums cannot overflow.
     """
-    gain_sum = gain_sum.cast("decimal(20,0)")
-    loss_sum = loss_sum.cast("decimal(20,0)")
+    gain_sum = gain_sum.cast("decimal(28,8)")
+    loss_sum = loss_sum.cast("decimal(28,8)")
     return (F.when((loss_sum == 0) | (gain_sum * 3 > loss_sum * 7), F.lit("overbought"))
             .when(gain_sum * 7 < loss_sum * 3, F.lit("oversold"))
             .otherwise(F.lit("neutral")))
 
 
-def rsi_signal_from_value(rsi: Column, low: float = RSI_OVERSOLD, high: float = RSI_OVERBOUGHT) -> Column:
-    """The same bands applied to an RSI value; NULL is ``neutral``."""
-    return (F.when(rsi < low, F.lit("oversold"))
-            .when(rsi > high, F.lit("overbought"))
-            .otherwise(F.lit("neutral")))
-
-
 def trend_direction(sum_short: Column, n_short: Column, sum_long: Column, n_long: Column) -> Column:
     """``uptrend`` when the short mean exceeds the long one, compared as S5*n20 against S20*n5."""
-    left = sum_short.cast("decimal(20,0)") * n_long.cast("decimal(3,0)")
-    right = sum_long.cast("decimal(20,0)") * n_short.cast("decimal(3,0)")
+    left = sum_short.cast("decimal(28,8)") * n_long.cast("decimal(3,0)")
+    right = sum_long.cast("decimal(28,8)") * n_short.cast("decimal(3,0)")
     return (F.when(left > right, F.lit("uptrend"))
             .when(left < right, F.lit("downtrend"))
             .otherwise(F.lit("neutral")))

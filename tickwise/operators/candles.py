@@ -144,11 +144,6 @@ def series_bounds(latest: DataFrame) -> DataFrame:
     return per_symbol.select("symbol", "first_seen_at", lo.alias("min_timestamp"), hi.alias("max_timestamp"))
 
 
-def with_log_date(df: DataFrame, ts: str = "window_start") -> DataFrame:
-    """Add ``trade_date``: the timestamp's UTC midnight."""
-    return df.withColumn("trade_date", F.date_trunc("day", F.col(ts)))
-
-
 # DuckDB statement stating the newest revision per candle over a ``candle_log`` view.
 LATEST_CANDLES_SQL = """
 WITH ranked AS (

@@ -46,10 +46,10 @@ def market_breadth(frame: DataFrame, leader: str = DOMINANCE_LEADER) -> DataFram
 
     The minute series has one row per symbol and minute, so counting rows
     counts distinct symbols. ``close > sma_20`` is tested exactly as
-    ``close * n20 > S20`` on closes in exact integer units.
+    ``close * n20 > S20`` on exact decimal closes.
     """
     quote = F.col("trade_volume") * F.col("close_price")
-    above = F.col("close_units").cast("decimal(20,0)") * F.col("n20") > F.col("s20")
+    above = F.col("exact_close") * F.col("n20").cast("decimal(3,0)") > F.col("s20")
     per_minute = frame.groupBy("trade_date", "window_start", "window_end").agg(
         F.count("symbol").alias("active_coins"),
         F.sum(quote).alias("total_market_volume"),
@@ -82,7 +82,7 @@ def analysis_sql(indicators_sql: str) -> str:
     """
     return """
 WITH i AS (""" + indicators_sql + """), d AS (
-  SELECT *, TRY_CAST(close_price AS DECIMAL(17,8)) AS cd FROM i
+  SELECT *, TRY_CAST(close_price AS DECIMAL(24,8)) AS cd FROM i
 ), e AS (
   SELECT *, cd - lag(cd) OVER (PARTITION BY symbol ORDER BY window_start) AS dd FROM d
 ), s AS (
@@ -117,7 +117,7 @@ def breadth_sql(indicators_sql: str) -> str:
     """DuckDB statement for the market-breadth mart on top of the plain indicator series."""
     return """
 WITH i AS (""" + indicators_sql + """), d AS (
-  SELECT *, TRY_CAST(close_price AS DECIMAL(17,8)) AS cd FROM i
+  SELECT *, TRY_CAST(close_price AS DECIMAL(24,8)) AS cd FROM i
 ), s AS (
   SELECT *,
     sum(cd) OVER (PARTITION BY symbol ORDER BY window_start ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS s20,

@@ -35,18 +35,17 @@ MINUTES_PER_DAY = 1440
 MICROS_PER_MINUTE = 60_000_000
 # Longest trailing frame (20 rows for the 20-minute mean) minus the current row.
 HALO = 19
-# Closes rounded to 8 decimal places, held as integer units of 1e-8 so that
-# trailing sums are exact and stay in fast long arithmetic. Prices of 1e9 or
-# more (or NaN and infinities) have no exact unit value and count as missing.
-PRICE_DECIMAL = "decimal(17,8)"
-PRICE_UNITS = 100_000_000
+# Closes rounded to 8 decimal places, so that trailing sums are exact. Twenty of
+# them still multiply exactly; a close too large for the type fails the job. NaN
+# and infinite closes have no exact value and count as missing.
+PRICE_DECIMAL = "decimal(24,8)"
 
 CONTINUOUS_COLUMNS = ("candle_id", "symbol", "trade_date", "window_start", "window_end", "is_gap_filled",
                       "open_price", "highest_price", "lowest_price", "close_price", "trade_volume", "total_trades")
 INDICATOR_COLUMNS = CONTINUOUS_COLUMNS + ("prev_price", "diff", "gain", "loss", "sma_5", "sma_20",
                                           "avg_gain_14", "avg_loss_14", "rsi_14")
 # Exact sums behind the signals: closes, non-null counts, gains and losses.
-SIGNAL_COLUMNS = ("close_units", "s5", "n5", "s20", "n20", "g14", "l14")
+SIGNAL_COLUMNS = ("exact_close", "s5", "n5", "s20", "n20", "g14", "l14")
 
 
 def _minute_floor(ts: Column) -> Column:
@@ -110,14 +109,16 @@ def minute_frame(latest: DataFrame, last_end: Column | None = None, bounds: Data
         last_end = latest.select(F.max("window_end")).scalar()
     if bounds is None:
         bounds = latest.groupBy("symbol").agg(F.min("window_start").alias("first_seen"))
-    g_m = _minute_floor(last_end) - (0 if trailing else 1)
+    g_m = _minute_floor(last_end) if trailing else _minute_ceil(last_end) - 1
     g_day = _day_of(g_m)
 
+    # A candle that starts within a minute has no row of its own; it enters at the
+    # next whole minute as a marker that carries its close, before that minute's candle.
     cand = latest.select(
-        "symbol", _minute_floor(F.col("window_start")).alias("m"),
-        (F.pmod(F.unix_micros("window_start"), F.lit(MICROS_PER_MINUTE)) == 0).alias("aligned"),
+        "symbol", _minute_ceil(F.col("window_start")).alias("m"), F.unix_micros("window_start").alias("at"),
+        (F.pmod(F.unix_micros("window_start"), F.lit(MICROS_PER_MINUTE)) != 0).alias("is_marker"),
         "open", "high", "low", "close", "volume", "num_trades",
-    ).where(F.col("aligned") & (F.col("m") <= g_m)).drop("aligned")
+    ).where(F.col("m") <= g_m)
 
     # One row per (symbol, day) in the series' range.
     first = bounds.select("symbol", _minute_ceil(F.col("first_seen")).alias("first_m"))
@@ -134,8 +135,8 @@ def minute_frame(latest: DataFrame, last_end: Column | None = None, bounds: Data
     # Last non-null close per (symbol, day), overall and before that day's halo section.
     closes = cand.where(F.col("close").isNotNull()).withColumn("d", _day_of(F.col("m")))
     day_close = closes.groupBy("symbol", "d").agg(
-        F.max_by("close", "m").alias("last_close"),
-        F.max_by("close", F.when(F.pmod("m", F.lit(MINUTES_PER_DAY)) < MINUTES_PER_DAY - HALO, F.col("m")))
+        F.max_by("close", "at").alias("last_close"),
+        F.max_by("close", F.when(F.pmod("m", F.lit(MINUTES_PER_DAY)) < MINUTES_PER_DAY - HALO, F.col("at")))
         .alias("pre_halo_close"),
     )
     wd = Window.partitionBy("symbol").orderBy("d")
@@ -151,7 +152,7 @@ def minute_frame(latest: DataFrame, last_end: Column | None = None, bounds: Data
     markers = carry.select(
         "symbol", F.col("d").alias("part_day"),
         F.greatest(F.col("first_m"), F.col("d") * MINUTES_PER_DAY - HALO).alias("m"),
-        F.lit(True).alias("is_marker"), F.col("carry").alias("src"),
+        F.lit(None).cast("long").alias("at"), F.lit(True).alias("is_marker"), F.col("carry").alias("src"),
         F.lit(None).cast("double").alias("open"), F.lit(None).cast("double").alias("high"),
         F.lit(None).cast("double").alias("low"), F.lit(None).cast("double").alias("volume"),
         F.lit(None).cast("long").alias("num_trades"),
@@ -162,7 +163,7 @@ def minute_frame(latest: DataFrame, last_end: Column | None = None, bounds: Data
         "symbol",
         F.explode(F.when(in_halo & (own_day + 1 <= g_day), F.array(own_day, own_day + 1))
                   .otherwise(F.array(own_day))).alias("part_day"),
-        "m", F.lit(False).alias("is_marker"), F.col("close").alias("src"),
+        "m", "at", "is_marker", F.col("close").alias("src"),
         "open", "high", "low", "volume", "num_trades",
     )
     if since_day is not None:
@@ -172,7 +173,7 @@ def minute_frame(latest: DataFrame, last_end: Column | None = None, bounds: Data
     # so its size says little about the work behind it: a fixed partition count
     # keeps adaptive execution from coalescing it into a handful of tasks.
     rows = markers.unionByName(candles).repartition(partitions or expansion_partitions(latest), "symbol", "part_day")
-    w1 = Window.partitionBy("symbol", "part_day").orderBy(F.col("m"), F.col("is_marker").desc())
+    w1 = Window.partitionBy("symbol", "part_day").orderBy("m", F.col("at").asc_nulls_first())
     part_end = F.least(g_m, F.col("part_day") * MINUTES_PER_DAY + (MINUTES_PER_DAY - 1))
     spans = (rows
              .withColumn("next_m", F.coalesce(F.lead("m").over(w1), part_end + 1))
@@ -222,19 +223,20 @@ def trailing_statistics(minutes: DataFrame) -> DataFrame:
     a day's first minute.
     """
     w2 = Window.partitionBy("symbol", "part_day").orderBy("mm")
-    units = (F.col("close_price").try_cast(PRICE_DECIMAL) * F.lit(PRICE_UNITS)).cast("long")
-    prev = (minutes.withColumn("close_units", units)
+    close = F.col("close_price")
+    finite = ~F.isnan(close) & (F.abs(close) != float("inf"))
+    prev = (minutes.withColumn("exact_close", F.when(finite, close).cast(PRICE_DECIMAL))
             .withColumn("prev_price", F.lag("close_price", 1).over(w2))
-            .withColumn("_prev_units", F.lag("close_units", 1).over(w2)))
+            .withColumn("_prev_exact", F.lag("exact_close", 1).over(w2)))
     diff = F.col("close_price") - F.col("prev_price")
-    diff_units = F.col("close_units") - F.col("_prev_units")
-    zero = F.lit(0).cast("long")
+    exact_diff = (F.col("exact_close") - F.col("_prev_exact")).cast(PRICE_DECIMAL)
+    zero = F.lit(0).cast(PRICE_DECIMAL)
     changes = (prev
                .withColumn("diff", diff)
                .withColumn("gain", F.when(diff > 0, diff).otherwise(F.lit(0.0)))
                .withColumn("loss", F.when(diff < 0, -diff).otherwise(F.lit(0.0)))
-               .withColumn("_gain_units", F.when(diff_units > 0, diff_units).otherwise(zero))
-               .withColumn("_loss_units", F.when(diff_units < 0, -diff_units).otherwise(zero)))
+               .withColumn("_exact_gain", F.when(exact_diff > 0, exact_diff).otherwise(zero))
+               .withColumn("_exact_loss", F.when(exact_diff < 0, -exact_diff).otherwise(zero)))
 
     def frame(n: int):
         return w2.rowsBetween(1 - n, Window.currentRow)
@@ -244,13 +246,13 @@ def trailing_statistics(minutes: DataFrame) -> DataFrame:
             .withColumn("sma_20", F.avg("close_price").over(frame(20)))
             .withColumn("avg_gain_14", F.avg("gain").over(frame(14)))
             .withColumn("avg_loss_14", F.avg("loss").over(frame(14)))
-            .withColumn("s5", F.sum("close_units").over(frame(5)))
-            .withColumn("n5", F.count("close_units").over(frame(5)))
-            .withColumn("s20", F.sum("close_units").over(frame(20)))
-            .withColumn("n20", F.count("close_units").over(frame(20)))
-            .withColumn("g14", F.sum("_gain_units").over(frame(14)))
-            .withColumn("l14", F.sum("_loss_units").over(frame(14)))
-            .drop("_prev_units", "_gain_units", "_loss_units"))
+            .withColumn("s5", F.sum("exact_close").over(frame(5)))
+            .withColumn("n5", F.count("exact_close").over(frame(5)))
+            .withColumn("s20", F.sum("exact_close").over(frame(20)))
+            .withColumn("n20", F.count("exact_close").over(frame(20)))
+            .withColumn("g14", F.sum("_exact_gain").over(frame(14)))
+            .withColumn("l14", F.sum("_exact_loss").over(frame(14)))
+            .drop("_prev_exact", "_exact_gain", "_exact_loss"))
 
 
 def continuous_candles(frame: DataFrame) -> DataFrame:

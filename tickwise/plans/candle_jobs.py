@@ -8,15 +8,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwise.functions.plan import materialize
 from tickwise.operators import candles as C
 from tickwise.operators import daily as D
 from tickwise.operators import marts as K
 from tickwise.operators import minutes as M
 from tickwise.plans.models import (backfill_rows, backfilled_log, decoded_trades, live_signals_by_symbol, log_frame,
                                    minute_frame_from_log, save_dated)
+from tickwise.session import scratch_path
 from tickwise.sources import tables as S
 from tickwise.sources import wire as WR
+from tickwise.sources.sinks import append_table
 
 DEFAULT_NOW = "2026-06-15 00:00:00"
 
@@ -31,8 +32,13 @@ def hourly_trade_candles(spark: SparkSession, root: str) -> DataFrame:
     return C.ohlcv(decoded_trades(spark, root), "1 hour")
 
 
-def decode_wire_records(spark: SparkSession, root: str, drop_invalid: bool = True) -> DataFrame:
-    """Decoded trades keyed by partition and offset (``drop_invalid=False`` fails on a bad record)."""
+def valid_wire_records(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded trades keyed by partition and offset, less the records that cannot be decoded."""
+    return decode_wire_records(spark, root, drop_invalid=True)
+
+
+def decode_wire_records(spark: SparkSession, root: str, drop_invalid: bool = False) -> DataFrame:
+    """Decoded trades keyed by partition and offset; a bad record fails the job unless it may be dropped."""
     trades = WR.decode_trades(S.read_wire_records(spark, root), drop_invalid=drop_invalid)
     return trades.select("kafka_partition", "kafka_offset", "symbol", "price", "quantity", "event_time",
                          "processing_time")
@@ -53,14 +59,11 @@ def backfill_candle_log(spark: SparkSession, root: str, batch_id: int = 0, now:
                         log_path: str | None = None) -> DataFrame:
     """Rebuild candle-log rows from the whole topic and append them to a candle log.
 
-    Appends to ``log_path`` (a fresh folder under the shared root when omitted)
-    and returns the rows this run appended.
+    Appends to ``log_path``, or to a new log under the shared root, and returns
+    the rows this run appended.
     """
     rows = backfill_rows(decoded_trades(spark, root), batch_id=batch_id, now=now)
-    if log_path is None:
-        return materialize(spark, rows, "candle_log")
-    from tickwise.sources.sinks import append_table
-    return append_table(spark, rows, log_path)
+    return append_table(spark, rows, log_path or scratch_path(spark, "candle_log"))
 
 
 def latest_candles(spark: SparkSession, root: str) -> DataFrame:

@@ -45,7 +45,7 @@ def upsert_by_key(spark: SparkSession, target_path: str, delta: DataFrame, key:
     kept = (target.join(touched, partition, "left_semi")
             .join(delta.select(key), key, "left_anti"))
     merged = materialize(spark, kept.unionByName(delta), "upsert-merged")
-    (merged.repartition(partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (merged.hint("rebalance", partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition).parquet(target_path))
     return spark.read.parquet(target_path).select(*target.columns)
 

@@ -27,6 +27,18 @@ SPECIAL_TEXT = r"^[+-]?(nan|inf|infinity)$"
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
+def parse_json(text: Column) -> Column:
+    """The one JSON value that ``text`` holds, or null if it holds anything else.
+
+    Spark's parser stops after a complete value. Inside an array, followed by the
+    text's hash, any rest of the text would move or break the hash.
+    """
+    mark = F.md5(text)
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
+    whole = F.try_variant_get(framed, "$[1]", "string") == mark
+    return F.when(whole, F.try_variant_get(framed, "$[0]", "variant"))
+
+
 def _field_columns(v: Column, name: str) -> list[Column]:
     raw = F.try_variant_get(v, f"$.{name}", "variant")
     return [raw.isNotNull().alias(f"{name}_present"), F.schema_of_variant(raw).alias(f"{name}_kind"),
@@ -58,7 +70,7 @@ def classify_messages(df: DataFrame, column: str = "payload") -> DataFrame:
     are read from the variant in one projection, and the rules run on those
     plain columns.
     """
-    parsed = df.withColumn("_v", F.try_parse_json(F.col(column)))
+    parsed = df.withColumn("_v", parse_json(F.col(column)))
     v = F.col("_v")
     fields = parsed.select(
         "*", v.isNull().alias("_bad_json"), F.schema_of_variant(v).alias("_root_kind"),
@@ -66,8 +78,7 @@ def classify_messages(df: DataFrame, column: str = "payload") -> DataFrame:
         *_field_columns(v, "T"), F.try_variant_get(v, "$.T", "bigint").alias("T_value"))
     e_ok = F.coalesce((F.col("e_kind") == "STRING") & (F.col("e_text") == "trade"), F.lit(False))
     t_kind = F.col("T_kind")
-    t_ok = F.coalesce((t_kind.isin(*INTEGER_TYPES) | (t_kind.startswith("DECIMAL(") & t_kind.endswith(",0)")))
-                      & F.col("T_value").isNotNull(), F.lit(False))
+    t_ok = F.coalesce(t_kind.isin(*INTEGER_TYPES) & F.col("T_value").isNotNull(), F.lit(False))
     p_ok, price = _numeric("p")
     q_ok, quantity = _numeric("q")
     s_ok = F.coalesce(F.col("s_kind") == "STRING", F.lit(False))

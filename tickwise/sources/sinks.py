@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwise.functions.plan import materialize
+
 # Producer settings for the trade topic: idempotent delivery, acknowledgement
 # from all in-sync replicas, LZ4 compression, 20 ms linger and 16 KB batches.
 PRODUCER_OPTIONS = {
@@ -19,16 +21,12 @@ PRODUCER_OPTIONS = {
 def append_table(spark: SparkSession, df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Append ``df`` to a Parquet table and return the rows of this append.
 
-    Rows are tagged by a hidden run id while written so that the appended rows
-    can be read back apart from earlier ones.
+    The rows are written to the shared folder first, so what is appended and
+    what is returned are the same.
     """
-    import uuid
-    run = uuid.uuid4().hex
-    writer = df.withColumn("_append_run", F.lit(run)).write.mode("append")
-    writer = writer.partitionBy("_append_run", *partition_by)
-    writer.parquet(path)
-    back = spark.read.schema(df.schema.add("_append_run", "string")).parquet(path)
-    return back.where(F.col("_append_run") == run).select(*df.columns)
+    rows = materialize(spark, df, "append")
+    rows.write.mode("append").partitionBy(*partition_by).parquet(path)
+    return rows
 
 
 def export_table(df: DataFrame, path: str, predicate: Column | None = None) -> int:
