@@ -173,7 +173,8 @@ def repeated_runs(spark: SparkSession, docs: DataFrame, shard_bytes: int = SHARD
     """``doc_id`` and ``runs``: the first bytes of the repeated windows of each document that has any."""
     every = materialize(spark, filed(docs), "regions")
     shared = every.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    members = materialize(spark, every.join(shared, "anchor"), "shared-regions")
+    # Written first, so that the join deals both sides itself and can split a very common anchor.
+    members = materialize(spark, every.join(materialize(spark, shared, "shared-anchors"), "anchor"), "shared-regions")
     distinct = members.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("copies"),
                                                         F.min(F.struct("doc_id", "first", "windows")).alias("at"))
     crowds = distinct.groupBy("anchor").agg((F.count(F.lit(1)) > crowd).alias("crowded"))
