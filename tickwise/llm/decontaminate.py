@@ -118,7 +118,7 @@ def contaminated_spans(docs: DataFrame, items: DataFrame, window_words: int = WI
     if len(found) == 1:
         return found[0]
     return (reduce(DataFrame.union, found).groupBy("doc_id").agg(F.max("n_words").alias("n_words"),
-                                        F.flatten(F.collect_list("spans")).alias("spans"),
+                                        F.array_distinct(F.flatten(F.collect_list("spans"))).alias("spans"),
                                         F.array_distinct(F.flatten(F.collect_list("items"))).alias("items")))
 
 

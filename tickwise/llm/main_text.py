@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 
 from tickwise.llm.documents import map_texts
 
-# Elements that name the main text. They label the pages to learn from and are no features.
+# Elements that name the main text. They label the pages to learn from and are no
+# features, like those around every word.
 MAIN = {"article", "main"}
+AROUND_ALL = {"html", "body"}
 # Elements without an end tag.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # Elements that stay within the line around them.
@@ -36,6 +38,9 @@ ASIDE_NAME = re.compile(r"(?:^|[-_])(?:ads?|advert\w*|banner|comments?|cookies?|
 # Names that the weights keep at most, the most frequent first.
 NAMES = 10_000
 PRIOR_WORDS = 20.0
+# Words count against a region only where an element around them holds main text
+# in less than a tenth of its words.
+LENIENCE = math.log(9)
 TAG_SCORE = -0.01
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z) | <(script|style)\b.*?(?:</\1\s*>|\Z) | <[!?][^>]*>
@@ -59,7 +64,7 @@ def parts(html: str) -> Iterator[tuple[str, str, tuple[frozenset[str], bool]]]:
         elif tag not in VOID:
             names = {f".{n.lower()}" for found in NAMED.findall(token[4]) for n in "".join(found).split()}
             around, main = stack[-1][1]
-            stack.append((tag, (around | names | {tag} - MAIN, main or tag in MAIN)))
+            stack.append((tag, (around | (names or {tag} - MAIN - AROUND_ALL), main or tag in MAIN)))
         yield tag, "", stack[-1][1]
 
 
@@ -96,7 +101,8 @@ def learn(pages: DataFrame, names: int = NAMES) -> dict[str, float]:
 def main_text(html: str | None, weights: dict[str, float]) -> str:
     """The main text of one page, its blocks separated by an empty line."""
     def word_score(around):
-        return min((weights[n] if n in weights else math.log(prior(n) / (1 - prior(n))) for n in around), default=0.1)
+        odds = (weights[n] if n in weights else math.log(prior(n) / (1 - prior(n))) for n in around)
+        return min(odds, default=0.0) + LENIENCE
     scores: dict[frozenset[str], float] = {}
     tokens, total, start, best = [], 0.0, 0, (0.0, 0, 0)
     for tag, text, (around, _) in parts(html or ""):
