@@ -58,6 +58,9 @@ def test_passages_map_to_the_original_text(spark, odd_docs, no_docs):
         assert sorted(found[1]["items"]) == ["10", "2", "3"] and found[2].spans == [] and found[3].n_words == 0
         assert sorted(text[s.start:s.end] for s in found[1].spans) == ["WHICH  of the two éclairs, did the old baker sell", "short ONE"]
         assert [r.doc_id for r in decontaminate.clean_documents(docs, items, block_bytes=block).collect()] == [2, 3]
+        repeated = docs.where("doc_id = 1").union(docs.selectExpr("1", "text"))
+        found = decontaminate.contaminated_spans(repeated, items, block_bytes=block).collect()
+        assert sorted(len(r["items"]) for r in found) == [0, 0, 3, 3]
     row = by_id(decontaminate.contamination(docs, items))[1]
     assert (row.n_words, row.n_hit, row.n_items) == (16, 12, 3) and row.items_sha256 == sha256(b"10,2,3").hexdigest()
     assert decontaminate.contamination(odd_docs, items.limit(0)).where("contaminated").count() == 0

@@ -110,16 +110,20 @@ def contaminated_spans(docs: DataFrame, items: DataFrame, window_words: int = WI
     Returns ``doc_id``, ``n_words``, ``spans`` (runs of hit words with their
     characters in the original text) and ``items`` (ids found, as strings).
     Items reach the tasks in blocks of about ``block_bytes`` of text; each block
-    scans all documents, and a document's findings are then put together.
+    scans all documents, and a document's findings are then put together; rows
+    that repeat an id, or a whole document, keep a row each.
     Null texts have no words, and items without an id or text are left out.
     """
-    texts = docs.select("doc_id", "text")
+    texts = docs.select("doc_id", "text", F.sha2("text", 256).alias("text_key"))
     found = [scan_block(texts, block, window_words) for block in item_blocks(items, block_bytes)]
     if len(found) == 1:
-        return found[0]
-    return (reduce(DataFrame.union, found).groupBy("doc_id").agg(F.max("n_words").alias("n_words"),
-                                        F.array_distinct(F.flatten(F.collect_list("spans"))).alias("spans"),
-                                        F.array_distinct(F.flatten(F.collect_list("items"))).alias("items")))
+        return found[0].drop("text_key")
+    whole = (reduce(DataFrame.union, found).groupBy("doc_id", "text_key")
+             .agg((F.count(F.lit(1)) / len(found)).cast("int").alias("copies"), F.max("n_words").alias("n_words"),
+                  F.array_distinct(F.flatten(F.collect_list("spans"))).alias("spans"),
+                  F.array_distinct(F.flatten(F.collect_list("items"))).alias("items")))
+    return (whole.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+            .select("doc_id", "n_words", "spans", "items"))
 
 
 def contamination(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
