@@ -1,4 +1,4 @@
-"""Streaming jobs against the batch model of their micro-batch semantics."""
+"""Streaming jobs over small topics, made up for the tests, with hand-worked candles."""
 
 import datetime as dt
 import uuid
@@ -12,48 +12,44 @@ from tickwise.streaming import candles as SC
 from tickwise.streaming import replay as RP
 
 T0 = dt.datetime(2024, 1, 1)
-# One symbol, one file per micro-batch: (batch, seconds after T0, price).
+# One symbol, one day of arrival each: (day, [(seconds after T0, price)]). The last day's first trade is too late.
 BATCHES = [(0, [(10, 1.0)]), (1, [(150, 2.0)]), (2, [(151, 3.0)]), (3, [(20, 4.0), (65, 5.0)])]
 
 
-def _wire_rows(offset_base, trades):
+def _wire_rows(offset_base, trades, day):
     ms = [int((T0 + dt.timedelta(seconds=s)).replace(tzinfo=dt.timezone.utc).timestamp() * 1000) for s, _ in trades]
     values = wire.encode_values(pa.array(["BTCUSDT"] * len(trades)), pa.array([p for _, p in trades]),
                                 pa.array([1.0] * len(trades)), pa.array(ms, pa.int64()), pa.array(ms, pa.int64()))
-    return [(b"BTCUSDT", v, "market.trades", 0, offset_base + i, T0) for i, v in enumerate(values.to_pylist())]
+    return [(b"BTCUSDT", v, "market.trades", 0, offset_base + i, T0 + dt.timedelta(days=day)) for i, v in enumerate(values.to_pylist())]
 
 
 def _write_topic(spark, folder):
     offset = 0
     frames = []
     for batch, trades in BATCHES:
-        rows = _wire_rows(offset, trades)
+        rows = _wire_rows(offset, trades, batch)
         offset += len(rows)
         df = spark.createDataFrame(rows, SC.WIRE_SCHEMA)
         df.coalesce(1).write.parquet(f"{folder}/batch={batch:03d}")
-        frames.append(df.withColumn("batch_id", F.lit(batch).cast("long")))
+        frames.append(df)
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
 
 
-def test_stream_matches_replay_model(spark):
+def test_daily_replay_drops_what_arrives_too_late(spark):
     work = scratch_path(spark, f"stream-test-{uuid.uuid4().hex[:6]}")
-    topic = _write_topic(spark, f"{work}/topic")
-    source = SC.read_trade_stream(spark, f"{work}/topic", fmt="parquet", max_per_trigger=1,
-                                  options={"recursiveFileLookup": "true"})
-    query = SC.write_candle_log(SC.stream_candles(source), f"{work}/log", f"{work}/ckpt", available_now=True)
-    query.awaitTermination()
-    log = SC.read_candle_log_files(spark, f"{work}/log")
-    emitted = sorted((r.window_start.minute, r.num_trades, r.close) for r in log.collect())
-    trades = wire.decode_trades(topic, drop_invalid=True, keep=("kafka_partition", "kafka_offset", "batch_id"))
-    model = sorted((r.window_start.minute, r.num_trades, r.close) for r in RP.candle_updates(trades).collect())
-    assert emitted == model == [(0, 1, 1.0), (1, 1, 5.0), (2, 1, 2.0), (2, 2, 3.0)]
-    drops = {r.batch_id: (r.valid_records, r.dropped_records) for r in RP.drop_counts(trades).collect()}
+    topic, log = RP.replay_days(spark, _write_topic(spark, f"{work}/topic"), first_day="2024-01-01")
+    emitted = sorted((r.batch_id, r.window_start.minute, r.num_trades, r.open, r.close) for r in log.collect())
+    assert emitted == [(0, 0, 1, 1.0, 1.0), (1, 2, 1, 2.0, 2.0), (2, 2, 2, 2.0, 3.0), (3, 1, 1, 5.0, 5.0)]
+    drops = {r.batch_id: (r.valid_records, r.dropped_records) for r in RP.drop_counts(topic, log).collect()}
     assert drops == {0: (1, 0), 1: (1, 0), 2: (1, 0), 3: (2, 1)}
-    final = {r.window_start.minute: r.num_trades for r in RP.late_trade_candles(trades).collect()}
-    assert final == {0: 1, 1: 1, 2: 2}
+
+
+def test_replay_of_an_empty_topic(spark):
+    topic, log = RP.replay_days(spark, spark.createDataFrame([], SC.WIRE_SCHEMA))
+    assert log.count() == 0 and RP.drop_counts(topic, log).count() == 0
 
 
 def test_archive_restart_writes_each_record_once(spark):

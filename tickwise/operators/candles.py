@@ -53,8 +53,7 @@ def _interval_ms(interval: str) -> int:
 
 def ohlcv(trades: DataFrame, interval: str = "1 minute",
           order: tuple[str, str, str] | None = ("event_time_ms", "kafka_partition", "kafka_offset"),
-          time_column: str = "event_time", extra_keys: tuple[str, ...] = (),
-          keep_order_keys: bool = False) -> DataFrame:
+          time_column: str = "event_time") -> DataFrame:
     """OHLCV candles per symbol and tumbling event-time window.
 
     Open and close are the prices of the first and last trade by ``order``
@@ -82,12 +81,10 @@ def ohlcv(trades: DataFrame, interval: str = "1 minute",
         F.sum("quantity").alias("volume"),
         F.count(F.lit(1)).alias("num_trades"),
     ]
-    if keep_order_keys:
-        aggs += [F.min("_k").alias("first_key"), F.max("_k").alias("last_key")]
-    candles = staged.groupBy("_w", "symbol", *extra_keys).agg(*aggs)
-    return candles.select(*extra_keys, "symbol", F.col("_w.start").alias("window_start"),
+    candles = staged.groupBy("_w", "symbol").agg(*aggs)
+    return candles.select("symbol", F.col("_w.start").alias("window_start"),
                           F.col("_w.end").alias("window_end"), "open", "high", "low", "close", "volume",
-                          "num_trades", *(["first_key", "last_key"] if keep_order_keys else []))
+                          "num_trades")
 
 
 def latest_revision(log: DataFrame) -> DataFrame:

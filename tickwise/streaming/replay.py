@@ -1,72 +1,63 @@
-"""What the candle stream emits, computed in batch for given micro-batch boundaries.
+"""Replays of a stored topic through the candle stream, one micro-batch for each day of arrival.
 
-The stream's results depend on how input is cut into micro-batches: batch k's
-watermark is the greatest event time seen in batches before k minus the delay,
-and a trade is dropped when its whole window ends at or before that
-watermark. Given a batch number per record, these functions compute the same
-candles, revisions and drop counts with joins, aggregates and windows, so a
-replay of history needs no streaming state and scales like any batch job.
+What the stream emits depends on how its input is cut into micro-batches, since
+the watermark only moves between them. A replay therefore lets the topic's records
+arrive again day by day, and runs the candle writer after each from one
+checkpoint, so that state and watermark carry over as in the live job.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tickwise.functions.plan import bounded_broadcast
-from tickwise.operators.candles import ohlcv
+from tickwise.operators.candles import CANDLE_COLUMNS
+from tickwise.session import scratch_path
+from tickwise.sources.wire import decode_trades
+from tickwise.streaming.candles import CANDLE_LOG_SCHEMA, WIRE_SCHEMA, read_trade_stream, run_candle_writer
 
-MINUTE_MS = 60_000
+FIRST_DAY = "2026-05-04"
+DAILY_LOG_SCHEMA = T.StructType([*CANDLE_LOG_SCHEMA.fields, T.StructField("day", T.IntegerType())])
 
 
-def daily_batches(trades: DataFrame, first_day: str = "2026-05-04", column: str = "broker_time") -> DataFrame:
-    """Number micro-batches by the UTC day of ``column``: day ``first_day + k`` is batch k."""
-    return trades.withColumn("batch_id", F.datediff(F.to_date(column), F.to_date(F.lit(first_day))).cast("long"))
+def topic_by_day(spark: SparkSession, wire: DataFrame, path: str, first_day: str = FIRST_DAY) -> DataFrame:
+    """Lay wire records out in one folder for each UTC ``day`` of arrival, counted from ``first_day``."""
+    day = F.datediff(F.to_date("broker_time"), F.to_date(F.lit(first_day)))
+    columns = WIRE_SCHEMA.fieldNames()
+    wire.select(*columns, day.alias("day")).where("day IS NOT NULL").write.partitionBy("day").parquet(path)
+    return spark.read.schema(T.StructType([*WIRE_SCHEMA.fields, T.StructField("day", T.IntegerType())])).parquet(path)
 
 
-def with_watermark_drops(trades: DataFrame, delay_ms: int = MINUTE_MS, window_ms: int = MINUTE_MS) -> DataFrame:
-    """Add each batch's watermark and whether the trade is dropped as late.
+def replay_days(spark: SparkSession, wire: DataFrame, first_day: str = FIRST_DAY) -> tuple[DataFrame, DataFrame]:
+    """Run the candle writer over ``wire`` day by day.
 
-    The per-batch maxima form a table with one row per batch (bounded by the
-    number of micro-batches), broadcast after a size check.
+    Returns the topic by ``day``, and every candle revision that the stream
+    wrote, with the day as its ``batch_id``.
     """
-    per_batch = trades.groupBy("batch_id").agg(F.max("event_time_ms").alias("_max_et"))
-    w = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_batch.select("batch_id", (F.max("_max_et").over(w) - delay_ms).alias("watermark_ms"))
-    window_end = F.col("event_time_ms") - F.pmod("event_time_ms", F.lit(window_ms)) + window_ms
-    return (trades.join(bounded_broadcast(marks), "batch_id", "left")
-            .withColumn("dropped", F.coalesce(window_end <= F.col("watermark_ms"), F.lit(False))))
-
-
-def late_trade_candles(trades: DataFrame) -> DataFrame:
-    """Final candles after the watermark dropped late trades."""
-    kept = with_watermark_drops(trades).where(~F.col("dropped"))
-    return ohlcv(kept)
-
-
-def drop_counts(trades: DataFrame) -> DataFrame:
-    """Per batch: valid input records and how many the watermark dropped."""
-    marked = with_watermark_drops(trades)
-    return marked.groupBy("batch_id").agg(F.count(F.lit(1)).alias("valid_records"),
-                                          F.count_if("dropped").alias("dropped_records"))
-
-
-def candle_updates(trades: DataFrame) -> DataFrame:
-    """Every revision the update-mode stream emits: per batch, the cumulative candle of each touched window.
-
-    Partial candles per (batch, symbol, window) carry the packed order keys of
-    their first and last trade, so the running merge over batches picks the
-    right open and close. The running window is keyed by (symbol, window).
+    work = scratch_path(spark, "daily_replay")
+    topic = topic_by_day(spark, wire, f"{work}/topic", first_day)
+    days = sorted(r["day"] for r in topic.select("day").distinct().collect())
+    for day in days:
+        topic.where(F.col("day") == day).drop("day").write.mode("append").parquet(f"{work}/arrived")
+        run_candle_writer(read_trade_stream(spark, f"{work}/arrived", fmt="parquet"),
+                          f"{work}/candle_log/day={day}", f"{work}/checkpoint")
+    log = (spark.read.schema(DAILY_LOG_SCHEMA).parquet(f"{work}/candle_log") if days
+           else spark.createDataFrame([], DAILY_LOG_SCHEMA))
+    return topic, log.select(F.col("day").cast("long").alias("batch_id"), *CANDLE_COLUMNS, "updated_at")
+
+
+def drop_counts(topic: DataFrame, log: DataFrame) -> DataFrame:
+    """Per day: valid records, and how many of them the watermark kept out of every candle.
+
+    A revision counts all trades of its candle so far, so what a day added is
+    the rise since the candle's revision before.
     """
-    kept = with_watermark_drops(trades).where(~F.col("dropped"))
-    partial = ohlcv(kept, extra_keys=("batch_id",), keep_order_keys=True)
-    w = Window.partitionBy("symbol", "window_start").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
-    return partial.select(
-        "batch_id", "symbol", "window_start", "window_end",
-        F.min_by("open", "first_key").over(w).alias("open"),
-        F.max("high").over(w).alias("high"),
-        F.min("low").over(w).alias("low"),
-        F.max_by("close", "last_key").over(w).alias("close"),
-        F.sum("volume").over(w).alias("volume"),
-        F.sum("num_trades").over(w).alias("num_trades"),
-    )
+    earlier = F.lag("num_trades", 1, 0).over(Window.partitionBy("symbol", "window_start").orderBy("batch_id"))
+    added = (log.select("batch_id", (F.col("num_trades") - earlier).alias("added"))
+             .groupBy("batch_id").agg(F.sum("added").alias("added")))
+    valid = (decode_trades(topic, drop_invalid=True, keep=("day",))
+             .groupBy(F.col("day").cast("long").alias("batch_id")).agg(F.count(F.lit(1)).alias("valid_records")))
+    return valid.join(added, "batch_id", "left").select(
+        "batch_id", "valid_records",
+        (F.col("valid_records") - F.coalesce("added", F.lit(0))).alias("dropped_records"))
