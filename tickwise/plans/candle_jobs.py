@@ -13,7 +13,7 @@ from tickwise.operators import daily as D
 from tickwise.operators import marts as K
 from tickwise.operators import minutes as M
 from tickwise.plans.models import (backfill_rows, backfilled_log, decoded_trades, live_signals_by_symbol, log_frame,
-                                   minute_frame_from_log, save_dated)
+                                   recent_minute_frame, save_dated)
 from tickwise.session import scratch_path
 from tickwise.sources import tables as S
 from tickwise.sources import wire as WR
@@ -141,5 +141,5 @@ def topic_live_signals(spark: SparkSession, root: str, k: int = 10) -> DataFrame
     """
     log = backfilled_log(spark, root)
     pairs = S.read_pairs(spark, root)
-    analysis = K.technical_analysis(minute_frame_from_log(log), pairs)
+    analysis = K.technical_analysis(recent_minute_frame(log, newest=k), pairs)
     return live_signals_by_symbol(analysis, pairs, k)

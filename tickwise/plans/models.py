@@ -8,6 +8,8 @@ shared folder and return it read back.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +31,40 @@ def minute_frame_from_log(log: DataFrame) -> DataFrame:
     return M.minute_frame(latest)
 
 
+def recent_minute_frame(log: DataFrame, start: str | None = None, end: str | None = None, newest: int = 1,
+                        symbol: str | None = None) -> DataFrame:
+    """The dense minute frame of the last days only, for readers that need no more.
+
+    It reaches from the day of ``start``, or of the ``newest``-th minute from
+    the last if that is earlier, to the minute ``end`` (by default the last),
+    for one ``symbol`` or all. Older candles enter through one aggregate per
+    symbol: its first minute and the close it carries into those days.
+    """
+    latest = materialize(log.sparkSession, C.latest_revision(log), "latest_candles")
+    last = latest.agg(F.unix_micros(F.max("window_end"))).first()[0]
+    if last is None:
+        return M.minute_frame(latest)
+    since = last - newest * M.MICROS_PER_MINUTE
+    if start is not None:
+        since = min(since, micros(start))
+    day = since // (M.MINUTES_PER_DAY * M.MICROS_PER_MINUTE)
+    before = M.minute_timestamp(F.lit(day * M.MINUTES_PER_DAY - M.HALO - 1))
+    if symbol is not None:
+        latest = latest.where(F.col("symbol") == symbol)
+    older = F.col("close").isNotNull() & (F.col("window_start") <= before)
+    per_symbol = latest.groupBy("symbol").agg(
+        F.min("window_start").alias("first_seen"),
+        F.max_by("close", F.when(older, F.col("window_start"))).alias("seed_close"))
+    last_end = F.timestamp_micros(F.lit(last if end is None else min(last, micros(end))))
+    return M.minute_frame(latest.where(F.col("window_start") > before), last_end, per_symbol.drop("seed_close"),
+                          since_day=day, seed=per_symbol.drop("first_seen"))
+
+
+def micros(time: str) -> int:
+    """A UTC wall-clock time as microseconds since the epoch."""
+    return (datetime.fromisoformat(time) - datetime(1970, 1, 1)) // timedelta(microseconds=1)
+
+
 def live_signals_by_symbol(analysis: DataFrame, pairs: DataFrame, k: int = 10) -> DataFrame:
     """Each listed symbol's ``k`` newest minutes with price and signals."""
     listed = bounded_broadcast(pairs.select(F.col("symbol_code").alias("symbol")).distinct())

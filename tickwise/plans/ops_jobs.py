@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.functions.plan import materialize
 from tickwise.operators import alerts as AL
 from tickwise.operators import candles as C
+from tickwise.operators import daily as D
+from tickwise.operators import marts as K
 from tickwise.operators import metrics as MT
 from tickwise.operators import quality as Q
+from tickwise.operators.minutes import MINUTES_PER_DAY
 from tickwise.plans import candle_jobs as J
 from tickwise.plans import serving as V
+from tickwise.plans.models import recent_minute_frame
 from tickwise.sources import feed as FD
 from tickwise.sources import sinks as SK
 from tickwise.sources import tables as S
@@ -58,56 +64,69 @@ def publish_trade_records(spark: SparkSession, root: str, now: str = DEFAULT_NOW
     return records
 
 
-# Dashboard panels, computed from the candle log.
+# Dashboard panels, computed from the candle log for the days they show.
+
+def recent_analysis(spark: SparkSession, root: str, **days) -> DataFrame:
+    """The analysis mart of some days; ``days`` as in ``recent_minute_frame``."""
+    return K.technical_analysis(recent_minute_frame(S.read_candle_log(spark, root), **days), S.read_pairs(spark, root))
+
+
+def recent_breadth(spark: SparkSession, root: str, **days) -> DataFrame:
+    """The breadth mart of some days; ``days`` as in ``recent_minute_frame``."""
+    return K.market_breadth(recent_minute_frame(S.read_candle_log(spark, root), **days))
+
+
+def hour_before(now: str) -> str:
+    return str(datetime.fromisoformat(now) - timedelta(hours=1))
 
 def latest_market_sentiment(spark: SparkSession, root: str) -> DataFrame:
-    return V.latest_sentiment(J.breadth_frame(spark, root))
+    return V.latest_sentiment(recent_breadth(spark, root))
 
 
 def dominance_series(spark: SparkSession, root: str, start: str = V.DEFAULT_START,
                      end: str = V.DEFAULT_END) -> DataFrame:
-    return V.dominance_series(J.breadth_frame(spark, root), start, end)
+    return V.dominance_series(recent_breadth(spark, root, start=start, end=end), start, end)
 
 
 def dominance_gauge(spark: SparkSession, root: str, start: str = V.DEFAULT_START,
                     end: str = V.DEFAULT_END) -> DataFrame:
-    return V.dominance_gauge(J.breadth_frame(spark, root), start, end)
+    return V.dominance_gauge(recent_breadth(spark, root, start=start, end=end), start, end)
 
 
 def breadth_series(spark: SparkSession, root: str, start: str = V.DEFAULT_START, end: str = V.DEFAULT_END) -> DataFrame:
-    return V.breadth_series(J.breadth_frame(spark, root), start, end)
+    return V.breadth_series(recent_breadth(spark, root, start=start, end=end), start, end)
 
 
 def breadth_gauge(spark: SparkSession, root: str, start: str = V.DEFAULT_START, end: str = V.DEFAULT_END) -> DataFrame:
-    return V.breadth_gauge(J.breadth_frame(spark, root), start, end)
+    return V.breadth_gauge(recent_breadth(spark, root, start=start, end=end), start, end)
 
 
 def market_volume_series(spark: SparkSession, root: str, start: str = V.DEFAULT_START,
                          end: str = V.DEFAULT_END) -> DataFrame:
-    return V.volume_series(J.breadth_frame(spark, root), start, end)
+    return V.volume_series(recent_breadth(spark, root, start=start, end=end), start, end)
 
 
 def symbol_data_lag(spark: SparkSession, root: str, symbol: str = V.DEFAULT_SYMBOL, now: str = DEFAULT_NOW) -> DataFrame:
-    return V.data_lag(J.analysis_frame(spark, root), symbol, now)
+    return V.data_lag(recent_analysis(spark, root, symbol=symbol), symbol, now)
 
 
 def symbol_data_completeness(spark: SparkSession, root: str, symbol: str = V.DEFAULT_SYMBOL,
                              now: str = DEFAULT_NOW) -> DataFrame:
-    return V.data_completeness(J.analysis_frame(spark, root), symbol, now)
+    return V.data_completeness(recent_analysis(spark, root, start=hour_before(now), symbol=symbol), symbol, now)
 
 
 def symbol_freshness_report(spark: SparkSession, root: str, now: str = DEFAULT_NOW) -> DataFrame:
-    return V.freshness_report(J.analysis_frame(spark, root), now)
+    return V.freshness_report(recent_analysis(spark, root, start=hour_before(now)), now)
 
 
 def price_action_series(spark: SparkSession, root: str, symbol: str = V.DEFAULT_SYMBOL, start: str = V.DEFAULT_START,
                         end: str = V.DEFAULT_END) -> DataFrame:
-    return V.price_action(J.analysis_frame(spark, root), symbol, start, end)
+    return V.price_action(recent_analysis(spark, root, start=start, end=end, symbol=symbol), symbol, start, end)
 
 
 def rsi_series(spark: SparkSession, root: str, symbol: str = V.DEFAULT_SYMBOL, start: str = V.DEFAULT_START,
                end: str = V.DEFAULT_END) -> DataFrame:
-    return V.rsi_series(J.analysis_frame(spark, root), symbol, start, end)
+    return V.rsi_series(recent_analysis(spark, root, start=start, end=end, symbol=symbol), symbol, start, end)
 
 
 def symbol_info(spark: SparkSession, root: str, symbol: str = V.DEFAULT_SYMBOL) -> DataFrame:
@@ -115,11 +134,13 @@ def symbol_info(spark: SparkSession, root: str, symbol: str = V.DEFAULT_SYMBOL)
 
 
 def top_movers(spark: SparkSession, root: str) -> DataFrame:
-    return V.top_movers(J.performance_frame(spark, root))
+    minutes = recent_minute_frame(S.read_candle_log(spark, root), newest=D.HISTORY_DAYS * MINUTES_PER_DAY)
+    performance = D.periodic_performance(D.daily_candles(minutes), S.read_pairs(spark, root))
+    return V.top_movers(materialize(spark, performance, "recent_performance"))
 
 
 def live_signals(spark: SparkSession, root: str, symbol: str = V.DEFAULT_SYMBOL, k: int = 10) -> DataFrame:
-    return V.live_signals(J.analysis_frame(spark, root), symbol, k)
+    return V.live_signals(recent_analysis(spark, root, newest=k, symbol=symbol), symbol, k)
 
 
 def list_symbols(spark: SparkSession, root: str) -> DataFrame:
@@ -154,15 +175,12 @@ def range_violations(spark: SparkSession, root: str) -> DataFrame:
 
 def accepted_value_violations(spark: SparkSession, root: str) -> DataFrame:
     """Signal values outside their accepted lists in the analysis mart."""
-    analysis = J.analysis_frame(spark, root)
-    checks = (("signal_rsi", Q.SIGNAL_VALUES), ("trend_direction", Q.TREND_VALUES),
-              ("trade_recommendation", Q.RECOMMENDATION_VALUES))
-    out = None
-    for column, values in checks:
-        part = Q.check_accepted_values(analysis, column, values).select(
-            F.lit(column).alias("column_name"), F.col(column).alias("value"), "rows")
-        out = part if out is None else out.unionByName(part)
-    return out
+    accepted = {"signal_rsi": Q.SIGNAL_VALUES, "trend_direction": Q.TREND_VALUES,
+                "trade_recommendation": Q.RECOMMENDATION_VALUES}
+    wrong = F.array(*[F.when(~F.col(c).isin(*values), F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")))
+                      for c, values in accepted.items()])
+    return (J.analysis_frame(spark, root).select(F.explode(F.filter(wrong, lambda v: v.isNotNull())).alias("v"))
+            .groupBy("v.column_name", "v.value").agg(F.count(F.lit(1)).alias("rows")))
 
 
 def unlisted_symbol_violations(spark: SparkSession, root: str) -> DataFrame:
