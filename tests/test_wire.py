@@ -3,23 +3,23 @@ import pytest
 
 from tickwise.sources import wire
 
-# The sample trade (BTCUSDT 16800.50 x 0.001 at 1672531200000, processed 500 ms later), schema id 1.
-GOLDEN = bytes.fromhex("00" "00000001" "0e42544355534454" "000000002068d040" "fca9f1d24d62503f"
-                       "80a086aaad61" "e8a786aaad61")
+# A trade made up for the tests (ZEPHUSDT 0.0318 x 7.25 at 1751871661004, processed 500 ms later), schema id 1.
+GOLDEN = bytes.fromhex("00" "00000001" "105a45504855534454" "b98d06f01648a03f" "0000000000001d40"
+                       "988f81bbfc65" "809781bbfc65")
 
 
 def test_golden_record_decodes():
     out = wire.decode_values(pa.array([GOLDEN], pa.binary()))
     assert out["reason"].to_pylist() == [None]
-    assert out["symbol"].to_pylist() == ["BTCUSDT"]
-    assert out["price"].to_pylist() == [16800.5]
-    assert out["quantity"].to_pylist() == [0.001]
-    assert out["event_time_ms"].to_pylist() == [1672531200000]
-    assert out["processing_time_ms"].to_pylist() == [1672531200500]
+    assert out["symbol"].to_pylist() == ["ZEPHUSDT"]
+    assert out["price"].to_pylist() == [0.0318]
+    assert out["quantity"].to_pylist() == [7.25]
+    assert out["event_time_ms"].to_pylist() == [1751871661004]
+    assert out["processing_time_ms"].to_pylist() == [1751871661504]
 
 
 def test_encode_round_trip_is_byte_exact():
-    values = [GOLDEN, GOLDEN.replace(b"\x0eBTCUSDT", b"\x06ETH")]
+    values = [GOLDEN, GOLDEN.replace(b"\x10ZEPHUSDT", b"\x06ETH")]
     decoded = wire.decode_values(pa.array(values, pa.binary()))
     again = wire.encode_values(decoded["symbol"], decoded["price"], decoded["quantity"],
                                decoded["event_time_ms"], decoded["processing_time_ms"])
@@ -48,8 +48,8 @@ def test_negative_and_large_longs_round_trip():
     (b"\x00\x00\x00\x00\x02" + GOLDEN[5:], "unknown_schema"),
     (GOLDEN[:-1], "bad_body"),
     (GOLDEN + b"\x00", "bad_body"),
-    (GOLDEN[:5] + b"\x0f" + GOLDEN[6:], "bad_body"),
-    (GOLDEN[:5] + b"\x0eBTC\xffSDT" + GOLDEN[13:], "bad_body"),
+    (GOLDEN[:5] + b"\x11" + GOLDEN[6:], "bad_body"),
+    (GOLDEN[:5] + b"\x10ZEPH\xffSDT" + GOLDEN[14:], "bad_body"),
 ])
 def test_reject_reasons(value, reason):
     # Deliberately corrupted wire values, made up for the test.
@@ -62,7 +62,7 @@ def test_spark_decode_fails_by_default_and_drops_on_request(spark):
     df = spark.createDataFrame([(0, 1, GOLDEN), (0, 2, b"\x01bad-value")],
                                "kafka_partition int, kafka_offset long, record_value binary")
     kept = wire.decode_trades(df, drop_invalid=True).collect()
-    assert [(r.kafka_offset, r.symbol) for r in kept] == [(1, "BTCUSDT")]
+    assert [(r.kafka_offset, r.symbol) for r in kept] == [(1, "ZEPHUSDT")]
     with pytest.raises(Exception):
         wire.decode_trades(df).collect()
     rejects = wire.quarantine_records(df).collect()
@@ -128,3 +128,41 @@ def test_decoder_matches_per_record_decoding(data_root):
             got = tuple(out[f][i].as_py() for f in fields)
             for g, w in zip(got, decoded):
                 assert g == w or (isinstance(w, float) and math.isnan(w) and math.isnan(g))
+
+
+NEWER_SCHEMA = """{"type": "record", "name": "Trade", "fields": [
+  {"name": "symbol", "type": "string"}, {"name": "price", "type": ["null", "double"]},
+  {"name": "maker", "type": "boolean"}, {"name": "event_time", "type": {"type": "long", "logicalType": "timestamp-millis"}}]}"""
+
+
+def test_records_decode_with_the_schema_of_their_id(spark):
+    # The second schema drops, adds and loosens fields; the last records are deliberately corrupted.
+    newer = bytes.fromhex("00" "00000007" "04" "5858")
+    values = [GOLDEN, newer + b"\x00" + b"\x01" + b"\x02", newer + b"\x02" + GOLDEN[14:22] + b"\x00" + b"\x02",
+              newer + b"\x04" + b"\x01" + b"\x02", newer + b"\x00" + b"\x02" + b"\x02", newer + b"\x00\x01\x02\x00",
+              b"\x00\x00\x00\x00\x09" + GOLDEN[5:], b"\x00", b"", None]
+    df = spark.createDataFrame([(0, i, v) for i, v in enumerate(values)],
+                               "kafka_partition int, kafka_offset long, record_value binary")
+    out = wire.decode_with_schemas(df, {1: wire.TRADE_SCHEMA, 7: NEWER_SCHEMA})
+    assert out.columns == ["kafka_partition", "kafka_offset", "schema_id", "symbol", "price", "quantity", "event_time",
+                           "processing_time", "maker"]
+    got = [(r.kafka_offset, r.schema_id, r.symbol, r.price, r.quantity, r.maker, r.event_time.microsecond)
+           for r in out.orderBy("kafka_offset").collect()]
+    assert got == [(0, 1, "ZEPHUSDT", 0.0318, 7.25, None, 4000), (1, 7, "XX", None, None, True, 1000),
+                   (2, 7, "XX", 0.0318, None, False, 1000)]
+
+
+def test_given_trade_schema_equals_the_trade_decoder(spark, data_root):
+    records = spark.read.parquet(f"{data_root}/sf0.001/wire_records.parquet")
+    one = wire.decode_with_schemas(records, {1: wire.TRADE_SCHEMA}).drop("schema_id")
+    trades = wire.decode_trades(records, drop_invalid=True).select(*one.columns)
+    assert one.count() == trades.count() > 0
+    assert one.exceptAll(trades).isEmpty()
+
+
+def test_unreadable_schemas_are_refused(spark):
+    df = spark.createDataFrame([], "kafka_partition int, kafka_offset long, record_value binary")
+    with pytest.raises(ValueError):
+        wire.decode_with_schemas(df, {1: '{"type": "record", "name": "T", "fields": [{"name": "a", "type": "bytes"}]}'})
+    with pytest.raises(ValueError):
+        wire.decode_with_schemas(df, {1: wire.TRADE_SCHEMA, 2: NEWER_SCHEMA.replace('["null", "double"]', '"string"')})

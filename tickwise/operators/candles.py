@@ -16,7 +16,9 @@ from tickwise.functions.keys import timestamp_key
 CANDLE_COLUMNS = ("symbol", "window_start", "window_end", "open", "high", "low", "close", "volume", "num_trades")
 # Last-resort ordering among revisions with equal write time and batch id.
 TIE_BREAK_COLUMNS = ("close", "open", "high", "low", "num_trades", "volume", "window_end")
-NEWEST_FIRST_SQL = ("updated_at DESC, batch_id DESC, close DESC NULLS LAST, open DESC NULLS LAST, "
+NEWEST_FIRST_SQL = ("updated_at DESC, batch_id DESC, (close IS NULL)::INT + (open IS NULL)::INT + (high IS NULL)::INT "
+                    "+ (low IS NULL)::INT + (num_trades IS NULL)::INT + (volume IS NULL)::INT "
+                    "+ (window_end IS NULL)::INT, close DESC NULLS LAST, open DESC NULLS LAST, "
                     "high DESC NULLS LAST, low DESC NULLS LAST, num_trades DESC NULLS LAST, "
                     "volume DESC NULLS LAST, window_end DESC NULLS LAST")
 
@@ -87,6 +89,12 @@ def ohlcv(trades: DataFrame, interval: str = "1 minute",
                           "num_trades")
 
 
+def most_complete_first() -> list[Column]:
+    """The order of copies of one revision: fewest nulls first, then by value."""
+    nulls = sum((F.col(c).isNull().cast("int") for c in TIE_BREAK_COLUMNS), F.lit(0))
+    return [nulls, *(F.desc_nulls_last(c) for c in TIE_BREAK_COLUMNS)]
+
+
 def latest_revision(log: DataFrame) -> DataFrame:
     """Newest revision of each candle: greatest ``updated_at``, then greatest ``batch_id``.
 
@@ -96,10 +104,36 @@ def latest_revision(log: DataFrame) -> DataFrame:
     the shuffle, so only one row per key and map task crosses the network.
     """
     w = Window.partitionBy("symbol", "window_start").orderBy(
-        F.desc("updated_at"), F.desc("batch_id"), *[F.desc_nulls_last(c) for c in TIE_BREAK_COLUMNS])
+        F.desc("updated_at"), F.desc("batch_id"), *most_complete_first())
     return log.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def differing_candles(rebuilt: DataFrame, logged: DataFrame) -> DataFrame:
+    """Minutes in which candles rebuilt from trades and the logged ones disagree.
+
+    Each side has one candle per symbol and minute. Null equals only null and
+    NaN only NaN; volumes may differ by a billionth, since their sums depend on
+    the order of the trades.
+    """
+    t, g = (side.select(*CANDLE_COLUMNS, F.lit(True).alias("there")).alias(name)
+            for side, name in ((rebuilt, "t"), (logged, "g")))
+    both = t.join(g, F.col("t.symbol").eqNullSafe(F.col("g.symbol"))
+                  & F.col("t.window_start").eqNullSafe(F.col("g.window_start")), "full")
+    larger = F.greatest(F.abs("t.volume"), F.abs("g.volume"))
+    near = F.try_divide(F.abs(F.col("t.volume") - F.col("g.volume")), larger) <= 1e-9
+    equal = F.col("t.volume").eqNullSafe(F.col("g.volume")) | F.coalesce(near, F.lit(False))
+    for name in ("open", "high", "low", "close", "num_trades"):
+        equal &= F.col(f"t.{name}").eqNullSafe(F.col(f"g.{name}"))
+    status = (F.when(F.col("g.there").isNull(), "missing_in_log").when(F.col("t.there").isNull(), "missing_in_trades")
+              .when(~equal, "different"))
+    return both.select(
+        F.coalesce("t.symbol", "g.symbol").alias("symbol"),
+        F.coalesce("t.window_start", "g.window_start").alias("window_start"), status.alias("status"),
+        F.col("t.close").alias("rebuilt_close"), F.col("g.close").alias("logged_close"),
+        F.col("t.num_trades").alias("rebuilt_trades"), F.col("g.num_trades").alias("logged_trades"),
+    ).where("status IS NOT NULL")
+
+
 def stage_candles(latest: DataFrame) -> DataFrame:
     """Rename log columns to the staging names and add the hashed ``candle_id``."""
     return latest.select(
@@ -127,7 +161,7 @@ def latest_candles(log: DataFrame) -> DataFrame:
 def candle_revisions(log: DataFrame) -> DataFrame:
     """One row per (batch, symbol, window): the newest write of that key; replays collapse."""
     w = Window.partitionBy("batch_id", "symbol", "window_start").orderBy(
-        F.desc("updated_at"), *[F.desc_nulls_last(c) for c in TIE_BREAK_COLUMNS])
+        F.desc("updated_at"), *most_complete_first())
     return (log.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
                .select("batch_id", "symbol", "window_start", "window_end", "open", "high", "low", "close",
                        "volume", "num_trades", "updated_at"))

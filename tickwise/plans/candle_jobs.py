@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickwise.functions.plan import materialize
 from tickwise.operators import candles as C
 from tickwise.operators import daily as D
 from tickwise.operators import marts as K
@@ -44,6 +45,11 @@ def decode_wire_records(spark: SparkSession, root: str, drop_invalid: bool = Fal
                          "processing_time")
 
 
+def decode_with_given_schemas(spark: SparkSession, root: str, schemas: dict[int, str] | None = None) -> DataFrame:
+    """Records decoded with Avro schemas by id; by default two versions that both are the trade record."""
+    return WR.decode_with_schemas(S.read_wire_records(spark, root), schemas or {1: WR.TRADE_SCHEMA, 2: WR.TRADE_SCHEMA})
+
+
 def quarantine_wire_records(spark: SparkSession, root: str) -> DataFrame:
     """Records that cannot be decoded, with the first rule each breaks."""
     return WR.quarantine_records(S.read_wire_records(spark, root))
@@ -71,6 +77,11 @@ def latest_candles(spark: SparkSession, root: str) -> DataFrame:
     return C.latest_candles(S.read_candle_log(spark, root))
 
 
+def reconcile_candle_log(spark: SparkSession, root: str) -> DataFrame:
+    """Minutes in which the candle log differs from the trades of the topic and needs a backfill."""
+    return C.differing_candles(trade_candles(spark, root), C.latest_revision(S.read_candle_log(spark, root)))
+
+
 def candle_revisions(spark: SparkSession, root: str) -> DataFrame:
     """How each candle evolved: one row per batch, symbol and window."""
     return C.candle_revisions(S.read_candle_log(spark, root))
@@ -133,6 +144,12 @@ def periodic_performance(spark: SparkSession, root: str) -> DataFrame:
     return save_dated(spark, performance_frame(spark, root), "periodic_performance")
 
 
+def return_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """How closely the daily returns of each two listed symbols move together."""
+    returns = performance_frame(spark, root).select("symbol", "trade_date", "return_1d")
+    return D.return_correlations(materialize(spark, returns, "daily_returns"))
+
+
 def topic_live_signals(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """From the raw topic to each listed symbol's ten newest signals.
 

@@ -12,6 +12,7 @@ from tickwise.operators import alerts as AL
 from tickwise.operators import candles as C
 from tickwise.operators import daily as D
 from tickwise.operators import marts as K
+from tickwise.operators import lag as LG
 from tickwise.operators import metrics as MT
 from tickwise.operators import quality as Q
 from tickwise.operators.minutes import MINUTES_PER_DAY
@@ -196,6 +197,11 @@ def progress_metrics(spark: SparkSession, root: str) -> DataFrame:
     return MT.progress_metrics(S.read_query_progress(spark, root))
 
 
+def spark_job_lag(spark: SparkSession, root: str) -> DataFrame:
+    """How far each micro-batch ended behind the newest broker offset of every topic partition."""
+    return LG.batch_lag(S.read_query_progress(spark, root), S.read_metric_samples(spark, root))
+
+
 def topic_message_rate(spark: SparkSession, root: str) -> DataFrame:
     return MT.message_rate(S.read_metric_samples(spark, root))
 

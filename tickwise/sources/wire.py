@@ -19,6 +19,8 @@ Everything around the codec (filters, timestamps, aggregation) stays in Spark.
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -47,6 +49,21 @@ DECODED_FIELDS = [
     T.StructField("event_time_ms", T.LongType()),
     T.StructField("processing_time_ms", T.LongType()),
 ]
+# A field of an Avro record: its name, its type, and which branch of its union
+# is null (None where it is always there).
+Field = tuple[str, str, int | None]
+TRADE_FIELDS: list[Field] = [("symbol", "string", None), ("price", "double", None), ("quantity", "double", None),
+                             ("event_time_ms", "long", None), ("processing_time_ms", "long", None)]
+TRADE_SCHEMA = """{"type": "record", "name": "Trade", "fields": [
+  {"name": "symbol", "type": "string"}, {"name": "price", "type": "double"}, {"name": "quantity", "type": "double"},
+  {"name": "event_time", "type": {"type": "long", "logicalType": "timestamp-millis"}},
+  {"name": "processing_time", "type": {"type": "long", "logicalType": "timestamp-millis"}}]}"""
+FIXED_WIDTH = {"double": "<f8", "float": "<f4", "boolean": "u1"}
+# Avro field types that can be read, and the Spark types they arrive in.
+COLUMN_TYPES = {"string": "string", "double": "double", "float": "float", "boolean": "boolean", "int": "bigint",
+                "long": "bigint", "timestamp-millis": "bigint"}
+ARROW_TYPES = {"string": pa.string(), "double": pa.float64(), "float": pa.float32(), "boolean": pa.bool_(),
+               "bigint": pa.int64()}
 
 
 def _binary_parts(arr: pa.Array):
@@ -126,51 +143,65 @@ def _valid_utf8(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, mask:
         return pa.array(safe, pa.large_string()), good
 
 
-def decode_values(arr: pa.Array) -> dict[str, pa.Array]:
-    """Decode an Arrow binary array of wire values into trade columns and a reject reason."""
+def _read_field(kind: str, data: np.ndarray, pos: np.ndarray, end: np.ndarray, ok: np.ndarray):
+    """Decode one value of an Avro type per row at ``pos``; returns (values, new_pos, ok)."""
+    if kind in FIXED_WIDTH:
+        width = np.dtype(FIXED_WIDTH[kind]).itemsize
+        ok = ok & (pos + width <= end)
+        value = np.ascontiguousarray(_gather(data, pos, width)).view(FIXED_WIDTH[kind]).reshape(-1)
+        if kind == "boolean":
+            value, ok = value == 1, ok & (value <= 1)
+        return pa.array(value), pos + width, ok
+    value, pos, ok = _read_varint(data, pos, end, ok.copy())
+    if kind != "string":
+        return pa.array(value), pos, ok
+    ok &= (value >= 0) & (value <= end - pos)
+    text, ok = _valid_utf8(data, pos, value, ok)
+    return text.cast(pa.string()), pos + np.where(ok, value, 0), ok
+
+
+def _read_record(fields: list[Field], data: np.ndarray, pos: np.ndarray, end: np.ndarray, ok: np.ndarray):
+    """Decode one record per row that fills ``pos`` to ``end``; returns (arrays by field name, ok)."""
+    found = {}
+    for name, kind, null_branch in fields:
+        present = ok
+        if null_branch is not None:
+            branch, pos, ok = _read_varint(data, pos, end, ok.copy())
+            ok &= (branch == 0) | (branch == 1)
+            present = ok & (branch != null_branch)
+        value, after, good = _read_field(kind, data, pos, end, present)
+        pos, ok = np.where(present, after, pos), np.where(present, good, ok)
+        found[name] = value, present
+    ok &= pos == end
+    return {name: pc.if_else(pa.array(ok & present), value, pa.scalar(None, value.type))
+            for name, (value, present) in found.items()}, ok
+
+
+def _read_headers(arr: pa.Array):
+    """Data bytes, the start and end of each value in them, whether it is there, its first byte and its schema id.
+
+    The last two are -1 for values shorter than a header.
+    """
     offsets, data, present = _binary_parts(arr)
-    n = len(offsets) - 1
     start, end = offsets[:-1], offsets[1:]
-    length = end - start
-    reason = np.full(n, None, dtype=object)
-
-    short = present & (length < HEADER_BYTES)
     head = _gather(data, start, HEADER_BYTES).astype(np.int64)
-    header_ok = present & ~short
-    bad_magic = header_ok & (head[:, 0] != MAGIC_BYTE)
+    whole = end - start >= HEADER_BYTES
     schema_id = (head[:, 1] << 24) | (head[:, 2] << 16) | (head[:, 3] << 8) | head[:, 4]
-    unknown = header_ok & ~bad_magic & (schema_id != TRADE_SCHEMA_ID)
-    ok = header_ok & ~bad_magic & ~unknown
-
-    pos = start + HEADER_BYTES
-    sym_len, pos, ok = _read_varint(data, pos, end, ok)
-    ok &= (sym_len >= 0) & (sym_len <= length)
-    sym_start = pos
-    pos = pos + np.where(ok, sym_len, 0)
-    ok &= pos + 16 <= end
-    floats = _gather(data, pos, 16)
-    price = np.ascontiguousarray(floats[:, :8]).view("<f8").reshape(-1)
-    quantity = np.ascontiguousarray(floats[:, 8:]).view("<f8").reshape(-1)
-    pos = pos + 16
-    event_ms, pos, ok = _read_varint(data, pos, end, ok)
-    proc_ms, pos, ok = _read_varint(data, pos, end, ok)
-    ok &= pos == end
-    symbols, ok = _valid_utf8(data, sym_start, sym_len, ok)
+    return data, start, end, present, np.where(whole, head[:, 0], -1), np.where(whole, schema_id, -1)
+
 
+def decode_values(arr: pa.Array) -> dict[str, pa.Array]:
+    """Decode an Arrow binary array of wire values into trade columns and a reject reason."""
+    data, start, end, present, magic, schema_id = _read_headers(arr)
+    known = present & (magic == MAGIC_BYTE) & (schema_id == TRADE_SCHEMA_ID)
+    columns, ok = _read_record(TRADE_FIELDS, data, start + HEADER_BYTES, end, known)
+    reason = np.full(len(start), None, dtype=object)
+    reason[~ok] = BAD_BODY
+    reason[schema_id != TRADE_SCHEMA_ID] = UNKNOWN_SCHEMA
+    reason[magic != MAGIC_BYTE] = BAD_MAGIC
+    reason[magic < 0] = SHORT_VALUE
     reason[~present] = NULL_VALUE
-    reason[short] = SHORT_VALUE
-    reason[bad_magic] = BAD_MAGIC
-    reason[unknown] = UNKNOWN_SCHEMA
-    reason[present & ~short & ~bad_magic & ~unknown & ~ok] = BAD_BODY
-    invalid = ~ok
-    return {
-        "reason": pa.array(reason, pa.string()),
-        "symbol": pc.if_else(pa.array(invalid), pa.scalar(None, pa.large_string()), symbols).cast(pa.string()),
-        "price": pa.array(price, pa.float64(), mask=invalid),
-        "quantity": pa.array(quantity, pa.float64(), mask=invalid),
-        "event_time_ms": pa.array(event_ms, pa.int64(), mask=invalid),
-        "processing_time_ms": pa.array(proc_ms, pa.int64(), mask=invalid),
-    }
+    return {"reason": pa.array(reason, pa.string()), **columns}
 
 
 def _decode_batches(value_column: str):
@@ -222,6 +253,53 @@ def decode_trades(df: DataFrame, value_column: str = "record_value",
     )
 
 
+def record_fields(schema: str) -> list[Field]:
+    """The fields of an Avro record schema (JSON text): primitive ones, time stamps, and either of them or null."""
+    fields = []
+    for field in json.loads(schema)["fields"]:
+        kind, null_branch = field["type"], None
+        if isinstance(kind, list) and len(kind) == 2 and "null" in kind:
+            null_branch = kind.index("null")
+            kind = kind[1 - null_branch]
+        if isinstance(kind, dict):
+            kind = kind.get("logicalType", kind["type"])
+        if not isinstance(kind, str) or kind not in COLUMN_TYPES:
+            raise ValueError(f"field {field['name']} has a type that cannot be read: {kind}")
+        fields.append((field["name"], kind, null_branch))
+    return fields
+
+
+def decode_with_schemas(df: DataFrame, schemas: dict[int, str], value_column: str = "record_value",
+                        keep: tuple[str, ...] = ("kafka_partition", "kafka_offset")) -> DataFrame:
+    """Decode wire records with the Avro schema that each one's id names in ``schemas``.
+
+    Returns ``keep``, ``schema_id`` and a column for each field name of the
+    schemas, null where a record's own schema lacks it. Records of other ids and
+    those that do not hold exactly one record of their schema give no row.
+    """
+    fields = {schema_id: record_fields(schema) for schema_id, schema in schemas.items()}
+    kinds: dict[str, str] = {}
+    for name, kind, _ in (f for found in fields.values() for f in found):
+        if kinds.setdefault(name, kind) != kind:
+            raise ValueError(f"field {name} has two types: {kinds[name]} and {kind}")
+    out = T.StructType([df.schema[k] for k in keep] + list(T.StructType.fromDDL(
+        ", ".join(["schema_id int", *(f"`{name}` {COLUMN_TYPES[kind]}" for name, kind in kinds.items())]))))
+
+    def run(batches):
+        for batch in batches:
+            data, start, end, present, magic, schema_id = _read_headers(batch.column(value_column))
+            for known, record in fields.items():
+                rows = np.flatnonzero(present & (magic == MAGIC_BYTE) & (schema_id == known))
+                found, ok = _read_record(record, data, start[rows] + HEADER_BYTES, end[rows], np.ones(len(rows), bool))
+                empty = {n: pa.nulls(len(rows), ARROW_TYPES[COLUMN_TYPES[k]]) for n, k in kinds.items() if n not in found}
+                columns = [batch.column(k).take(pa.array(rows)) for k in keep]
+                columns += [pa.array(np.full(len(rows), known, np.int32)), *((found | empty)[n] for n in kinds)]
+                yield pa.RecordBatch.from_arrays(columns, names=out.names).filter(pa.array(ok))
+    decoded = df.select(*keep, value_column).mapInArrow(run, out)
+    return decoded.select(*keep, "schema_id", *((_ms_to_timestamp(n).alias(n) if k == "timestamp-millis" else F.col(n))
+                                                for n, k in kinds.items()))
+
+
 def quarantine_records(df: DataFrame, value_column: str = "record_value",
                        keep: tuple[str, ...] = ("kafka_partition", "kafka_offset")) -> DataFrame:
     """Wire records that are not valid trades, with the first rule each breaks."""
