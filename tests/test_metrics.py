@@ -1,6 +1,7 @@
 import datetime as dt
 
 from tickwise.operators import alerts as AL
+from tickwise.operators import lag as LG
 from tickwise.operators import metrics as MT
 from tickwise.sources.tables import with_series
 
@@ -85,3 +86,22 @@ def test_progress_records_to_samples(spark):
         (MT.INPUT_RATE, None): 5.5, (MT.LATENCY, None): 1274.0, (MT.STATE_ROWS, None): 40.0,
         (MT.STATE_BYTES, None): 101.0, (MT.OTHER, "eventTime-watermark"): 1781397969049.0,
     }
+
+
+def test_batch_lag_uses_the_newest_offset_by_then(spark):
+    # Progress records and offsets made up for the test.
+    def record(batch, ts, offsets):
+        return (f'{{"runId":"r","name":"w","batchId":{batch},"timestamp":"{ts}","sources":[{{"endOffset":{offsets}}},'
+                '{"endOffset":{"logOffset":3}},{"description":"rate"}]}',)
+    texts = [record(1, "2026-06-14T10:02:30.000Z", '{"t":{"0":90,"1":7}}'), record(2, "2026-06-16T00:00:00.000Z", '{"t":{"0":200}}'),
+             record(0, "2026-06-14T09:00:00.000Z", '{"t":{"0":5}}'), record(3, "2026-06-14T10:05:00.000Z", "null"), ("{",), (None,)]
+    progress = spark.createDataFrame(texts + texts[:1], "progress string")
+
+    def offset(minute, value, partition="0", instance="k"):
+        return _at(minute), MT.PARTITION_OFFSET, [("instance", instance), ("partition", partition), ("topic", "t")], value
+    samples = _samples(spark, [offset(1, 80.0), offset(2, 100.0), offset(2, 110.0, instance="l"), offset(2, float("nan"), instance="m"),
+                               offset(3, 150.0), offset(2, 9.0, partition="2")])
+    got = {(r.batch_id, r.partition): (r.end_offset, r.broker_offset, r.lag) for r in LG.batch_lag(progress, samples).collect()}
+    assert got == {(0, "0"): (5, None, None), (1, "0"): (90, 110.0, 20.0), (1, "1"): (7, None, None),
+                   (2, "0"): (200, 150.0, -50.0)}
+    assert LG.batch_lag(progress, samples).count() == 4

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tickwise.session import scratch_path
 from tickwise.sources import wire
+from tickwise.streaming import archive as AR
 from tickwise.streaming import candles as SC
 from tickwise.streaming import replay as RP
 
@@ -76,3 +77,27 @@ def test_preview_shows_candles_with_trade_count(spark):
         assert shown.agg(F.sum("number_of_trades")).collect()[0][0] >= 4
     finally:
         query.stop()
+
+
+def test_compaction_merges_files_and_keeps_every_trade(spark):
+    work = scratch_path(spark, f"compact-test-{uuid.uuid4().hex[:6]}")
+    rows = [(s, float(i), 1.0, T0 + dt.timedelta(hours=i), T0, dt.date(2024, 1, 1 + i // 24), s)
+            for i in range(40) for s in ("BTC", "btc", "", "BTC")]
+    archive = spark.createDataFrame(rows, "symbol string, price double, quantity double, event_time timestamp, "
+                                    "processing_time timestamp, event_date date, symbol_folder string")
+    archive.repartition(6).write.partitionBy("event_date", "symbol_folder").parquet(f"{work}/archive")
+    before = SC.read_archive(spark, f"{work}/archive")
+    assert max(r.file_count for r in AR.archive_summary(before).collect()) > 1
+
+    path = AR.compact_archive(spark, f"{work}/archive", f"{work}/compacted")
+    after = SC.read_archive(spark, path)
+    assert before.exceptAll(after).isEmpty() and after.exceptAll(before).isEmpty()
+    summary = {(r.event_date.day, r.symbol): (r.file_count, r.trade_count) for r in AR.archive_summary(after).collect()}
+    assert summary == {(1, "BTC"): (1, 48), (1, "btc"): (1, 24), (1, ""): (1, 24),
+                       (2, "BTC"): (1, 32), (2, "btc"): (1, 16), (2, ""): (1, 16)}
+    assert AR.compact_archive(spark, path, f"{work}/again") == path
+
+    small = AR.compact_archive(spark, f"{work}/archive", f"{work}/small", target_size=2_000)
+    sizes = AR.folder_sizes(SC.read_archive(spark, small), 2_000).collect()
+    assert all(r.files <= r.needed for r in sizes)
+    assert SC.read_archive(spark, small).count() == len(rows)
