@@ -1,10 +1,12 @@
 import datetime as dt
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from tickwise.functions.plan import materialize
 from tickwise.operators import minutes as M
+from tickwise.plans import candle_jobs as J
 from tickwise.plans import maintenance_jobs as MJ
 from tickwise.session import scratch_path
 from tickwise.sources import sinks
@@ -48,3 +50,16 @@ def test_export_writes_the_day_and_keeps_earlier_output_when_empty(spark):
     assert again == {"t": 0}
     back = spark.read.csv(f"{root}/dt=2026-06-14/gold/t").collect()
     assert [r[0] for r in back] == ["a"]
+
+
+@pytest.mark.parametrize("day", ["2026-06-14", "2026-06-09", "2020-01-01"])
+def test_gold_of_a_day_equals_the_full_tables(spark, data_root, day):
+    root = f"{data_root}/sf0.001"
+    found = MJ.gold_of_day(spark, root, day)
+    full = {"technical_analysis": J.analysis_frame, "market_breadth": J.breadth_frame, "periodic_performance": J.performance_frame}
+    for name, build in full.items():
+        want = build(spark, root).where(F.to_date("trade_date") == F.to_date(F.lit(day)))
+        rows, others = ([tuple(round(v, 9) if isinstance(v, float) else v for v in r)
+                         for r in df.select(*sorted(df.columns)).collect()] for df in (found[name], want))
+        assert sorted(rows, key=repr) == sorted(others, key=repr)
+        assert bool(rows) == (day > "2020-01-01")

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.functions.plan import materialize
 from tickwise.operators import candles as C
+from tickwise.operators import daily as D
+from tickwise.operators import marts as K
 from tickwise.operators import minutes as M
 from tickwise.plans import refresh as R
+from tickwise.plans.models import recent_minute_frame
 from tickwise.session import scratch_path
 from tickwise.sources import sinks as SK
 from tickwise.sources import tables as S
 
 DEFAULT_CUT = "2026-06-01 00:00:00"
-GOLD_TABLES = ("symbol_dimension", "technical_analysis", "market_breadth", "periodic_performance")
 
 
 def incremental_slice(source: DataFrame, high_water, lookback: str = "10 minutes",
@@ -91,11 +95,26 @@ def run_quality_checks(spark: SparkSession, root: str) -> DataFrame:
     return R.quality_of(spark, build_all(spark, root))
 
 
+def gold_of_day(spark: SparkSession, root: str, day: str) -> dict[str, DataFrame]:
+    """The symbol dimension, and the rows of ``day`` of the dated gold tables.
+
+    Only the minutes of that day are filled in for the minute tables, and those
+    of the days that returns and risk look back on for the daily one.
+    """
+    log, pairs = S.read_candle_log(spark, root), S.read_pairs(spark, root)
+    start = datetime.fromisoformat(day)
+    end = str(start + timedelta(days=1))
+    minutes = recent_minute_frame(log, start=str(start), end=end)
+    history = recent_minute_frame(log, start=str(start - timedelta(days=D.HISTORY_DAYS)), end=end)
+    dated = {"technical_analysis": K.technical_analysis(minutes, pairs), "market_breadth": K.market_breadth(minutes),
+             "periodic_performance": D.periodic_performance(D.daily_candles(history), pairs)}
+    of_day = F.to_date("trade_date") == F.to_date(F.lit(day))
+    return {"symbol_dimension": K.symbol_dimension(pairs),
+            **{name: materialize(spark, df.where(of_day), f"gold-{name}") for name, df in dated.items()}}
+
+
 def export_gold_snapshot(spark: SparkSession, root: str, day: str = "2026-06-14",
                          target: str | None = None) -> DataFrame:
     """Export each gold table to header-less CSV under ``<target>/dt=<day>/gold/<table>``."""
-    built = build_all(spark, root)
-    tables = R.read_tables(spark, built)
-    export_root = target or scratch_path(spark, "lake")
-    written = SK.export_snapshot({name: tables[name] for name in GOLD_TABLES}, export_root, day)
+    written = SK.export_snapshot(gold_of_day(spark, root, day), target or scratch_path(spark, "lake"), day)
     return spark.createDataFrame(list(written.items()), "table_name string, rows_written bigint")
