@@ -64,6 +64,17 @@ def test_archive_restart_writes_each_record_once(spark):
     assert {r.event_date for r in archive.collect()} == {dt.date(2024, 1, 1)}
 
 
+def test_candle_log_can_be_appended_by_a_function(spark):
+    work = scratch_path(spark, f"append-test-{uuid.uuid4().hex[:6]}")
+    _write_topic(spark, f"{work}/topic")
+    source = SC.read_trade_stream(spark, f"{work}/topic", fmt="parquet", options={"recursiveFileLookup": "true"})
+    found = []
+    SC.write_candle_log(SC.stream_candles(source), lambda rows: found.extend(rows.collect()), f"{work}/ckpt",
+                        available_now=True).awaitTermination()
+    assert sum(r.num_trades for r in found) == 5
+    assert set(found[0].asDict()) == set(SC.CANDLE_LOG_SCHEMA.names)
+
+
 def test_preview_shows_candles_with_trade_count(spark):
     work = scratch_path(spark, f"preview-test-{uuid.uuid4().hex[:6]}")
     _write_topic(spark, f"{work}/topic")

@@ -79,10 +79,11 @@ def with_series(df: DataFrame) -> DataFrame:
 
 
 def read_candle_log_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None,
-                         partition_column: str = "batch_id", lower: int = 0, upper: int = 1 << 31,
-                         partitions: int = 64) -> DataFrame:
-    """The candle log from a database table, read in parallel ranges of ``partition_column``."""
-    return (spark.read.jdbc(url, table, column=partition_column, lowerBound=lower, upperBound=upper,
+                         partition_column: str = "batch_id", partitions: int = 64) -> DataFrame:
+    """The candle log from a database table, read in parallel ranges between the ends of ``partition_column``."""
+    ends = f"(SELECT min({partition_column}) AS low, max({partition_column}) AS high FROM {table}) ends"
+    low, high = spark.read.jdbc(url, ends, properties=properties or {}).first()
+    return (spark.read.jdbc(url, table, column=partition_column, lowerBound=int(low or 0), upperBound=int(high or 0) + 1,
                             numPartitions=partitions, properties=properties or {})
             .select(*CANDLE_LOG_COLUMNS))
 
