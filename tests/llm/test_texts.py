@@ -2,11 +2,12 @@
 
 import os
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from hashlib import sha256
 from pathlib import Path
 from zlib import crc32
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -74,6 +75,14 @@ def test_tokens_without_dropout_are_the_models_own():
         assert plain.encode(text).tolist() == library.encode(text)
 
 
+def test_each_occurrence_of_a_word_draws_its_own_skips():
+    model = sentencepiece_dropout.Segmenter(Path(MODEL).read_bytes(), seed=3)
+    ids = model.encode(" ".join(["information"] * 2000)).tolist()
+    ways = Counter(b"|".join(model.pieces[i] for i in ids).split(b"| "))
+    assert len(ways) > 10 and ways.most_common(1)[0][0] == b"information"
+    assert abs(np.bitwise_count(model.skips(5, 10_000)).mean() / 64 - sentencepiece_dropout.DROPOUT) < 0.002
+
+
 def test_dropout_varies_with_the_seed_and_decodes(spark, odd_docs, no_docs):
     first = sentencepiece_dropout.encode(odd_docs, MODEL, seed=1)
     tokens = by_id(first)

@@ -1,9 +1,9 @@
 """SentencePiece encoding with seeded merge-dropout, and its decoding.
 
-Merges are taken from an agenda, best first, and a keyed hash of the seed, the
-word, the draw and the merge's place decides whether a merge is skipped when its
-turn comes. Equal seeds give equal ids on every machine and retry; other seeds
-give other segmentations of the same text. All of them decode to the text.
+Merges are taken from an agenda, best first, and each may be skipped when its turn
+comes. Every word of every text draws its skips anew, from the seed, the text and
+the word's place in it. Equal seeds give equal ids on every machine and retry; other
+seeds give other segmentations of the same text. All of them decode to the text.
 """
 
 from __future__ import annotations
@@ -25,18 +25,16 @@ from tickwise.llm.documents import map_texts
 
 SPACE_MARK = "▁"
 DROPOUT = 0.1
-# Different segmentations that one word can get within a seed. Long words, most of
-# which are rare, get one for each seed.
-DRAWS = 4
-LONG_WORD = 7
-# Segmented words that a Python worker keeps for reuse.
-KEPT_WORDS = 800_000
+# Segmentations that a Python worker keeps for reuse.
+KEPT = 800_000
+# Longest word whose merges all have a bit in 64: n characters form 3 (n - 1) pairs at most.
+SHORT_WORD = 22
 
 
 class Segmenter:
     """Encodes and decodes texts with one BPE model, dropout probability and seed."""
 
-    def __init__(self, model: bytes, dropout: float = DROPOUT, seed: int = 0, draws: int = DRAWS):
+    def __init__(self, model: bytes, dropout: float = DROPOUT, seed: int = 0):
         loaded = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.ranks: dict[str, int] = {}
         self.ids: dict[str, bytes] = {}
@@ -64,16 +62,29 @@ class Segmenter:
         marks = re.escape("".join(c for c in punctuation if c not in joined)) or alone
         rest = rf"[^ {alone}{marks}]|(?<![^\W\d_])[{marks}]"
         self.word = re.compile(f"[{alone}]| *(?:{rest})+|[{marks}](?:{rest})*| +")
-        self.seed, self.draws, self.limit = seed, draws, round(dropout * (1 << 16))
-        self.known: list[dict[str, bytes]] = [{} for _ in range(draws)]
+        self.seed, self.limit = seed, round(dropout * (1 << 16))
+        self.known: dict[str, list] = {}
         self.n_known = 0
 
-    def segment(self, word: str, draw: int) -> bytes:
-        """The ids of one word, packed as 32-bit integers."""
+    def skips(self, key: int, n: int) -> np.ndarray:
+        """``n`` numbers whose 64 bits are each set with the dropout probability."""
+        drawn = np.zeros(n, dtype=np.uint64)
+        if self.limit >> 16:
+            return ~drawn
+        digits = f"{self.limit:016b}".rstrip("0")
+        # Each binary digit of the probability, the last first, halves it and adds a half if set.
+        for digit, half in zip(reversed(digits), np.random.PCG64(key).random_raw((len(digits), n))):
+            drawn = drawn | half if digit == "1" else drawn & half
+        return drawn
+
+    def segment(self, word: str, skipped: int) -> tuple[bytes, int]:
+        """The ids of one word, packed as 32-bit integers, and how many merges had their turn.
+
+        Bit ``i`` of ``skipped`` says whether the merge whose turn comes after ``i`` others is skipped.
+        """
         if word == SPACE_MARK:  # as bytes, since the piece stands for a space
-            return b"".join(self.byte_ids[b] for b in word.encode())
-        rank_of, limit = self.ranks.get, self.limit
-        key = xxhash.xxh64_intdigest(word, self.seed * self.draws + draw) if limit else 0
+            return b"".join(self.byte_ids[b] for b in word.encode()), 0
+        rank_of, turns = self.ranks.get, 0
         size = len(word)
         ends = list(range(1, size + 1))  # where the symbol that starts here ends; 0 once merged away
         before = list(range(-1, size))
@@ -84,8 +95,9 @@ class Segmenter:
             _, start, middle, end = heappop(agenda)
             if ends[start] != middle or ends[middle] != end:
                 continue  # one of the two symbols has changed since
-            if key * (start * 8191 + middle * 127 + end) >> 24 & 0xFFFF < limit:
-                continue  # skipped by the hash of its word, draw and place
+            turns += 1
+            if skipped >> turns - 1 & 1:
+                continue
             ends[start], ends[middle] = end, 0
             if start:
                 left = before[start]
@@ -99,31 +111,43 @@ class Segmenter:
                 if rank is not None:
                     heappush(agenda, (rank, start, end, after))
         pieces = [word[start:end] for start, end in enumerate(ends) if end]
-        return b"".join([self.ids.get(p) or b"".join([self.byte_ids[b] for b in p.encode()]) for p in pieces])
+        return b"".join([self.ids.get(p) or b"".join([self.byte_ids[b] for b in p.encode()]) for p in pieces]), turns
+
+    def kept(self, word: str, skipped: int) -> list:
+        """The ids of one word, the bits of the merges that had their turn, and what one more skip leads to."""
+        packed, turns = self.segment(word, skipped)
+        self.n_known += 1
+        return [packed, (1 << turns) - 1, None]
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text; the empty text has none."""
         if not text:
             return np.zeros(0, dtype=np.int32)
         words = self.word.findall(f" {text}")
-        start = np.uint64(xxhash.xxh64_intdigest(text, self.seed))
-        places = (np.arange(len(words), dtype=np.uint64) + start) * np.uint64(0x9E3779B97F4A7C15)
-        draws = ((places >> np.uint64(40)) % np.uint64(self.draws)).tolist()
-        out = []
-        for word, draw in zip(words, draws):
-            if len(word) > LONG_WORD:
-                draw = 0
-            known = self.known[draw]
-            packed = known.get(word)
-            if packed is None:
-                packed = self.segment(word, draw)
-                if len(word) <= 40:
-                    self.n_known += 1
-                    if self.n_known > KEPT_WORDS:
-                        self.known, self.n_known = [{} for _ in range(self.draws)], 0
-                        known = self.known[draw]
-                    known[word] = packed
-            out.append(packed)
+        key = xxhash.xxh64_intdigest(text, self.seed)
+        if self.n_known > KEPT:
+            self.known, self.n_known = {}, 0
+        known, out = self.known, []
+        for place, (word, skips) in enumerate(zip(words, self.skips(key, len(words)).tolist())):
+            if len(word) > SHORT_WORD:
+                more = self.skips(key + place + 1, 3 * len(word) // 64 + 1)
+                out.append(self.segment(word, int.from_bytes(more.astype("<u8").tobytes(), "little"))[0])
+                continue
+            found = known.get(word)
+            if found is None:
+                found = known[word] = self.kept(word, 0)
+            skipped = 0
+            while skip := skips & found[1]:
+                skip &= -skip  # the first one
+                skips ^= skip
+                skipped |= skip
+                if found[2] is None:
+                    found[2] = {}
+                after = found[2].get(skip)
+                if after is None:
+                    after = found[2][skip] = self.kept(word, skipped)
+                found = after
+            out.append(found[0])
         return np.frombuffer(b"".join(out), dtype=np.int32)
 
     def decode(self, ids) -> str:
@@ -132,12 +156,11 @@ class Segmenter:
 
 
 @lru_cache(maxsize=2)
-def segmenter(model: bytes, dropout: float, seed: int, draws: int) -> Segmenter:
-    return Segmenter(model, dropout, seed, draws)
+def segmenter(model: bytes, dropout: float, seed: int) -> Segmenter:
+    return Segmenter(model, dropout, seed)
 
 
-def encode(docs: DataFrame, model_path: str, dropout: float = DROPOUT, seed: int = 0,
-           draws: int = DRAWS) -> DataFrame:
+def encode(docs: DataFrame, model_path: str, dropout: float = DROPOUT, seed: int = 0) -> DataFrame:
     """Replace ``text`` by ``token_ids``, ``n_tokens`` and ``lossless``.
 
     ``lossless`` says that decoding the ids gave the text back. The empty text has
@@ -148,7 +171,7 @@ def encode(docs: DataFrame, model_path: str, dropout: float = DROPOUT, seed: int
     model = Path(model_path).read_bytes()
 
     def per_task():
-        with_model = segmenter(model, dropout, seed, draws)
+        with_model = segmenter(model, dropout, seed)
 
         def rows(texts):
             plain = [None if t is None else t.decode() for t in texts]
@@ -169,7 +192,7 @@ def decode(encoded: DataFrame, model_path: str) -> DataFrame:
     columns = [c for c in encoded.columns if c not in ("token_ids", "text")]
 
     def run(batches):
-        with_model = segmenter(model, 0.0, 0, 1)
+        with_model = segmenter(model, 0.0, 0)
         for batch in batches:
             texts = [None if i is None else with_model.decode(i) for i in batch.column("token_ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), pa.array(texts, pa.string())],
