@@ -38,6 +38,18 @@ def test_toxic_words_are_learned(spark, odd_docs, no_docs):
     assert toxicity.toxic_scores(spark, no_docs, labels).count() == 0
 
 
+def test_every_word_of_a_large_toxic_vocabulary_counts(spark):
+    rng = random.Random(12)
+    word = lambda n: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(n))
+    common, toxic = [word(5) for _ in range(30)], [word(20) for _ in range(40)]  # made up for the test
+    texts = [(" ".join(rng.choices(common, k=6) + [toxic[i // 5 % 40]] * (i % 5 == 0)), int(i % 5 == 0)) for i in range(5000)]
+    rows = spark.createDataFrame([(i, *r) for i, r in enumerate(texts)], "doc_id long, text string, toxic int")
+    weights, intercept = toxicity.fit(spark, rows.select("doc_id", "text"), rows.select("doc_id", "toxic"))
+    new = [" ".join([*rng.choices(common, k=5), w]) for w in toxic + common]
+    got = by_id(toxicity.score(spark.createDataFrame(list(enumerate(new)), "doc_id long, text string"), weights, intercept))
+    assert [got[i].score >= 0.5 for i in range(len(new))] == [True] * len(toxic) + [False] * len(common)
+
+
 def test_languages_of_held_out_documents(spark, odd_docs, no_docs):
     rng = random.Random(6)
     common = {"en": "the and that with this from have which".split(), "de": "der und nicht eine auch über werden sich".split()}

@@ -24,8 +24,7 @@ SIZES = (4, 5, 6)
 HASH_BITS = 20
 # Labelled documents that the classifier is fitted on at most, drawn by hash.
 SAMPLE_DOCS = 20_000
-# N-grams that become features: those whose ratio is surest, in standard errors.
-FEATURES = 1_000
+# N-grams become features if their ratio is this many standard errors from zero.
 LEAST_SURE = 4.0
 PENALTY = 1e-3
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -75,8 +74,7 @@ def document_counts(sample: DataFrame) -> DataFrame:
             .groupBy("slot").agg(F.sum("p").alias("p"), F.sum("q").alias("q")))
 
 
-def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS,
-        features: int = FEATURES) -> tuple[dict[int, float], float]:
+def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> tuple[dict[int, float], float]:
     """The weight of each n-gram slot that counts, and the intercept.
 
     ``labels`` (doc_id, toxic 0 or 1) must hold the training rows only. With
@@ -91,10 +89,10 @@ def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame, sample_docs: in
     ratio = F.log((F.col("p") + 1) / (toxic + 2)) - F.log((F.col("q") + 1) / (clean + 2))
     sure = F.abs(ratio) / F.sqrt(1 / (F.col("p") + 1) + 1 / (F.col("q") + 1))
     chosen = (document_counts(sample).select("slot", ratio.alias("ratio"), sure.alias("sure"))
-              .where(F.col("sure") >= LEAST_SURE).orderBy(F.desc("sure"), "slot").limit(features).collect())
-    if not chosen:
+              .where(F.col("sure") >= LEAST_SURE).select("slot", "ratio").toArrow().sort_by("slot"))
+    if not chosen.num_rows:
         return flat
-    slots, ratios = [r["slot"] for r in chosen], [r["ratio"] for r in chosen]
+    slots, ratios = chosen["slot"].to_pylist(), chosen["ratio"].to_pylist()
 
     def per_task():
         wanted = np.isin(np.arange(1 << HASH_BITS), slots)
