@@ -152,6 +152,16 @@ def test_main_text_of_pages(spark):
     assert [got[i].text for i in (21, 22, 23, 24)] == ["", "", "", "a < b < c"]
 
 
+def test_asides_within_articles_are_no_main_text(spark):
+    # Pages made up for the test.
+    page = ("<body><article class='has-sidebar'><header class='entry-header'><h1>Head {0}</h1></header><p>First line {0}.</p>"
+            "<div class='advert'>Buy {0} now and save a lot</div><p>Second line {0}.</p>"
+            "<div class='comments'><article><p>I like this very much indeed {0}</p></article></div></article></body>")
+    rows = [(i, "u", page.format(i)) for i in range(20)]
+    got = by_id(main_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")), "page_id")
+    assert all(r.text == f"Head {i}\n\nFirst line {i}.\n\nSecond line {i}." for i, r in got.items())
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     day = 86_400
     tag = lambda t, **more: {"etag": t, **more}

@@ -33,8 +33,12 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
 # What HTML defines as navigation, asides, page heads and feet, and controls, and the usual names of such blocks.
 ASIDE = {"nav", "aside", "footer", "header", "form", "button", "select", "textarea", "dialog", "noscript", "template",
          "iframe", "object", "svg", "head", "title"}
-ASIDE_NAME = re.compile(r"(?:^|[-_])(?:ads?|advert\w*|banner|comments?|cookies?|footer|header|menu|nav\w*|newsletter|"
-                        r"notice|promo\w*|related|share|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[-_])", re.I)
+BESIDE = (r"ads?|advert\w*|comments?|cookies?|footer|menu|nav\w*|newsletter|promo\w*|related|share|sidebar|social|"
+          r"sponsor\w*|subscribe")
+ASIDE_NAME = re.compile(rf"(?:^|[-_])(?:{BESIDE}|banner|header|notice|widget)(?:$|[-_])", re.I)
+# Those that hold no main text within MAIN either. Headers there have the headline, and
+# page builders wrap any text in widgets; "has-sidebar" names the block next to one.
+BESIDE_NAME = re.compile(rf"(?:^|[-_])(?<!has[-_])(?<!with[-_])(?<!no[-_])(?:{BESIDE})(?:$|[-_])", re.I)
 # Names that the weights keep at most, the most frequent first.
 NAMES = 10_000
 PRIOR_WORDS = 20.0
@@ -48,8 +52,16 @@ TOKEN = re.compile(r"""<!--.*?(?:-->|\Z) | <(script|style)\b.*?(?:</\1\s*>|\Z) |
 NAMED = re.compile(r"""\b(?:class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
-def parts(html: str) -> Iterator[tuple[str, str, tuple[frozenset[str], bool]]]:
-    """The page's tags and texts: the tag's name or "", the raw text, and the names around it and whether MAIN is."""
+def beside(tag: str, names: set[str]) -> bool:
+    """Whether an element within MAIN holds something else than main text."""
+    return tag in ASIDE - {"header"} or tag != "main" and any(BESIDE_NAME.search(n[1:]) for n in names)
+
+
+def parts(html: str) -> Iterator[tuple[str, str, tuple[frozenset[str], bool | None]]]:
+    """The page's tags and texts: the tag's name or "", the raw text, the names around it, and whether it is main text.
+
+    That is true within MAIN, except (None) in the asides there, whatever they hold.
+    """
     stack = [("", (frozenset(), False))]
     for token in TOKEN.finditer(html):
         tag = (token[3] or "").lower()
@@ -64,7 +76,9 @@ def parts(html: str) -> Iterator[tuple[str, str, tuple[frozenset[str], bool]]]:
         elif tag not in VOID:
             names = {f".{n.lower()}" for found in NAMED.findall(token[4]) for n in "".join(found).split()}
             around, main = stack[-1][1]
-            stack.append((tag, (around | (names or {tag} - MAIN - AROUND_ALL), main or tag in MAIN)))
+            if main is not None and (main or tag in MAIN):
+                main = None if beside(tag, names) else True
+            stack.append((tag, (around | (names or {tag} - MAIN - AROUND_ALL), main)))
         yield tag, "", stack[-1][1]
 
 
@@ -105,10 +119,11 @@ def main_text(html: str | None, weights: dict[str, float]) -> str:
         return min(odds, default=0.0) + LENIENCE
     scores: dict[frozenset[str], float] = {}
     tokens, total, start, best = [], 0.0, 0, (0.0, 0, 0)
-    for tag, text, (around, _) in parts(html or ""):
+    for tag, text, (around, main) in parts(html or ""):
         if around not in scores:
             scores[around] = word_score(around)
-        score = TAG_SCORE if tag else scores[around] * len(text.split())
+        # An aside within MAIN is left out, but does not part the text before it from the text after it.
+        score = TAG_SCORE if tag or main is None else scores[around] * len(text.split())
         if total <= 0:
             total, start = 0.0, len(tokens)
         total += score
