@@ -162,6 +162,18 @@ def test_asides_within_articles_are_no_main_text(spark):
     assert all(r.text == f"Head {i}\n\nFirst line {i}.\n\nSecond line {i}." for i, r in got.items())
 
 
+def test_rare_names_keep_what_was_learned(spark):
+    # Pages made up for the test: long articles with ids of their own, and a short block that no list of names has.
+    page = "<body>{1}<p>{0}</p>{2}<div class='werbung'>Jetzt {3} kaufen und viel Geld sparen</div></body>"
+    rows = [(i, "u", page.format("long text " * 50, f"<article id='post-{i}'>", "</article>", i)) for i in range(30)]
+    rows += [(30, "u", page.format("long text " * 50, "", "", 30)), (31, None, None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    for names in (3, 10_000):
+        got = by_id(main_text.extract(pages, names=names), "page_id")
+        assert len(got) == 32 and got[31].text == ""
+        assert all(got[i].text == ("long text " * 50).strip() for i in range(31))
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     day = 86_400
     tag = lambda t, **more: {"etag": t, **more}

@@ -10,15 +10,15 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import ChainMap, Counter
+from collections.abc import Iterator, Mapping
 from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.llm.documents import map_texts
+from tickwise.functions.plan import materialize
 
 # Elements that name the main text. They label the pages to learn from and are no
 # features, like those around every word.
@@ -39,7 +39,8 @@ ASIDE_NAME = re.compile(rf"(?:^|[-_])(?:{BESIDE}|banner|header|notice|widget)(?:
 # Those that hold no main text within MAIN either. Headers there have the headline, and
 # page builders wrap any text in widgets; "has-sidebar" names the block next to one.
 BESIDE_NAME = re.compile(rf"(?:^|[-_])(?<!has[-_])(?<!with[-_])(?<!no[-_])(?:{BESIDE})(?:$|[-_])", re.I)
-# Names that the weights keep at most, the most frequent first.
+# Names whose weights every task gets, the most frequent first. The weights of all
+# others are joined to the pages that have them.
 NAMES = 10_000
 PRIOR_WORDS = 20.0
 # Words count against a region only where an element around them holds main text
@@ -87,11 +88,13 @@ def prior(name: str) -> float:
     return 0.01 if name in ASIDE or name[0] == "." and ASIDE_NAME.search(name[1:]) else 0.99
 
 
-def learn(pages: DataFrame, names: int = NAMES) -> dict[str, float]:
-    """For each element and class name, the log odds that a word inside it is main text.
+def learn(pages: DataFrame) -> DataFrame:
+    """``name`` of each element, class and id, the ``words`` inside it, and the log ``odds`` that one is main text.
 
     Words are counted over all of ``pages`` (html) that mark their main text.
     """
+    prior_of = F.udf(prior, "double")
+
     def run(batches):
         inside, outside = Counter(), Counter()
         for batch in batches:
@@ -107,12 +110,29 @@ def learn(pages: DataFrame, names: int = NAMES) -> dict[str, float]:
                                          names=["name", "inside", "outside"])
     counts = (pages.select("html").where("html IS NOT NULL").mapInArrow(run, "name string, inside long, outside long")
               .groupBy("name").agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside"))
-              .orderBy(F.desc(F.col("inside") + F.col("outside")), "name").limit(names))
-    return {r["name"]: math.log((r["inside"] + PRIOR_WORDS * prior(r["name"]))
-                                / (r["outside"] + PRIOR_WORDS * (1 - prior(r["name"])))) for r in counts.collect()}
+              .withColumn("prior", prior_of("name")))
+    return counts.select("name", (F.col("inside") + F.col("outside")).alias("words"),
+                         F.log((F.col("inside") + PRIOR_WORDS * F.col("prior"))
+                               / (F.col("outside") + PRIOR_WORDS * (1 - F.col("prior")))).alias("odds"))
 
 
-def main_text(html: str | None, weights: dict[str, float]) -> str:
+def with_rare_odds(pages: DataFrame, rare: DataFrame, common: dict[str, float]) -> DataFrame:
+    """Add ``rare``, the names and odds of the page's names that are not ``common``, to each of ``pages`` (html)."""
+    def run(batches):
+        for batch in batches:
+            found = [(key, name) for key, html in zip(batch.column("page_key").to_pylist(), batch.column("html").to_pylist())
+                     for name in {n for _, _, (around, _) in parts(html) for n in around} - common.keys()]
+            yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in found], pa.int64()),
+                                              pa.array([n for _, n in found], pa.string())], names=["page_key", "name"])
+    # Pages that share a key share their names' odds, which are the same for all pages.
+    keyed = pages.withColumn("page_key", F.xxhash64("html"))
+    used = (keyed.select("page_key", "html").where("html IS NOT NULL")
+            .mapInArrow(run, "page_key long, name string").distinct())
+    own = used.join(rare, "name").groupBy("page_key").agg(F.collect_list(F.struct("name", "odds")).alias("rare"))
+    return keyed.join(own, "page_key", "left").drop("page_key")
+
+
+def main_text(html: str | None, weights: Mapping[str, float]) -> str:
     """The main text of one page, its blocks separated by an empty line."""
     def word_score(around):
         odds = (weights[n] if n in weights else math.log(prior(n) / (1 - prior(n))) for n in around)
@@ -141,18 +161,28 @@ def main_text(html: str | None, weights: dict[str, float]) -> str:
     return "\n\n".join(filter(None, (" ".join(unescape(b).split()) for b in blocks)))
 
 
-def extract(pages: DataFrame) -> DataFrame:
+def extract(pages: DataFrame, names: int = NAMES) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` (code points) of every page (page_id, url, html).
 
     White space inside a block becomes one space. A null or empty page, and one
     without main text, has the empty text. Repeated rows are returned each; an
     empty table gives no rows.
     """
-    weights = learn(pages)
-
-    def per_task():
-        def rows(texts):
-            found = [main_text(None if t is None else t.decode(), weights) for t in texts]
-            return {"text": found, "n_chars": [len(t) for t in found]}
-        return rows
-    return map_texts(pages.select("page_id", "url", F.col("html").alias("text")), per_task, "text string, n_chars long")
+    pages = pages.select("page_id", "url", "html")
+    learned = materialize(pages.sparkSession, learn(pages), "name-odds")
+    top = learned.orderBy(F.desc("words"), "name").limit(names + 1).collect()
+    common = {r["name"]: r["odds"] for r in top[:names]}
+    if len(top) > names:
+        last = top[names - 1]
+        rarer = (F.col("words") < last["words"]) | (F.col("words") == last["words"]) & (F.col("name") > last["name"])
+        pages = with_rare_odds(pages, learned.where(rarer).select("name", "odds"), common)
+
+    def run(batches):
+        for batch in batches:
+            rare = batch.column("rare").to_pylist() if "rare" in batch.schema.names else [None] * batch.num_rows
+            found = [main_text(html, ChainMap({r["name"]: r["odds"] for r in own or ()}, common))
+                     for html, own in zip(batch.column("html").to_pylist(), rare)]
+            yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(found, pa.string()),
+                                              pa.array([len(t) for t in found], pa.int64())],
+                                             names=["page_id", "url", "text", "n_chars"])
+    return pages.mapInArrow(run, pages.select("page_id", "url").schema.add("text", "string").add("n_chars", "long"))
