@@ -42,7 +42,9 @@ def test_every_word_of_a_large_toxic_vocabulary_counts(spark):
     rng = random.Random(12)
     word = lambda n: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(n))
     common, toxic = [word(5) for _ in range(30)], [word(20) for _ in range(40)]  # made up for the test
-    texts = [(" ".join(rng.choices(common, k=6) + [toxic[i // 5 % 40]] * (i % 5 == 0)), int(i % 5 == 0)) for i in range(5000)]
+    # The rarest toxic word is in 20 texts, the most frequent in 59.
+    said = [[w] for n, w in enumerate(toxic, 20) for _ in range(n)]
+    texts = [(" ".join(rng.choices(common, k=6) + w), len(w)) for w in said + [[]] * (4 * len(said))]
     rows = spark.createDataFrame([(i, *r) for i, r in enumerate(texts)], "doc_id long, text string, toxic int")
     weights, intercept = toxicity.fit(spark, rows.select("doc_id", "text"), rows.select("doc_id", "toxic"))
     new = [" ".join([*rng.choices(common, k=5), w]) for w in toxic + common]
