@@ -170,7 +170,7 @@ def test_rare_names_keep_what_was_learned(spark):
     rows = [(i, "u", page.format("long text " * 50, f"<article id='post-{i}'>", "</article>", i)) for i in range(30)]
     rows += [(30, "u", page.format("long text " * 50, "", "", 30)), (31, None, None)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
-    for names in (3, 10_000):
+    for names in (1, 10_000):
         got = by_id(main_text.extract(pages, names=names), "page_id")
         assert len(got) == 32 and got[31].text == ""
         assert all(got[i].text == ("long text " * 50).strip() for i in range(31))
