@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwise.llm import (decontaminate, exact_dedup, language, main_text, repeats, sentencepiece_dropout, sharding,
-                          simhash, toxicity)
+from tickwise.llm import (decontaminate, exact_dedup, language, lexical_search, main_text, repeats, sentencepiece_dropout,
+                          sharding, simhash, token_counts, toxicity)
 from tickwise.llm.documents import read_corpus
 
 
@@ -57,3 +57,15 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Every document less the bytes of strings of 200 bytes that also occur elsewhere."""
     return repeats.without_repeats(spark, read_corpus(spark, root, "documents", "doc_id", "text"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best documents for each benchmark item, by the terms they share."""
+    return lexical_search.search(spark, read_corpus(spark, root, "documents", "doc_id", "text"),
+                                 read_corpus(spark, root, "benchmark", "item_id", "text"))
+
+
+def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """How many tokens every document has."""
+    return token_counts.count_tokens(read_corpus(spark, root, "documents", "doc_id", "text"),
+                                     os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
