@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests_support import by_id
-from tickwise.llm import lexical_search, token_counts
+from tickwise.llm import lexical_search, spelling, token_counts
 
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
@@ -88,3 +88,42 @@ def test_long_texts_are_counted_in_pieces(tokenizer_path, monkeypatch):
     monkeypatch.setattr(token_counts, "PIECE", 50)
     monkeypatch.setattr(token_counts, "KEPT_STATES", 10)
     assert counts.count([text * 40, "", text * 3]).tolist() == [len(library.encode(text * n).ids) for n in (40, 0, 3)]
+
+
+def one_edit(a, b):
+    """Whether one inserted, deleted or replaced letter parts two words."""
+    if abs(len(a) - len(b)) > 1 or a == b:
+        return False
+    shared = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+    return a[shared + (len(a) >= len(b)):] == b[shared + (len(b) >= len(a)):]
+
+
+def grouped(counts):
+    """The expected rows by comparing each two words."""
+    rows = {}
+    for word, n in counts.items():
+        near = sorted((-counts[w], w) for w in counts if one_edit(word, w))
+        form = near[0][1] if near and -near[0][0] >= 2 * n else None
+        rows[word] = form, n, len(near), counts[form] if form else None
+    def root(word):
+        return root(rows[word][0]) if rows[word][0] else word
+    return {w: (form, root(w), *rest) for w, (form, *rest) in rows.items()}
+
+
+def test_variants_equal_comparing_all_words(spark, monkeypatch):
+    rng = random.Random(6)
+    made = {"".join(rng.choices("abé", k=rng.randint(3, 8))) for _ in range(500)} | {"aaaaa", "aaaaaa", "aaaaaaa", "ñandú", "ÿÿÿÿÿ"}
+    occurrences = [(w, 1) for w in sorted(made) for _ in range(rng.choice([1, 2, 3, 4, 9, 40, 200]))] + [(None, 1), ("", 1)] * 3
+    words = spark.createDataFrame(occurrences, "word string, n int")
+    counts = {w: n for w, n in Counter(w for w, _ in occurrences).items() if w and len(w) >= 5 and n >= 3}
+    got = by_id(spelling.group_variants(spark, words), "word")
+    assert {w: (r.form, r.root, r.n, r.n_near, r.form_n) for w, r in got.items()} == grouped(counts)
+    vocabulary = spark.createDataFrame(list(counts.items()), "word string, n long")
+    pairs = sorted((r.word, r.near) for r in spelling.near_words(vocabulary, shard_words=40).collect())
+    assert pairs == sorted((a, b) for a in counts for b in counts if one_edit(a, b))
+    assert spelling.group_variants(spark, words.limit(0)).count() == 0
+
+
+def test_words_are_runs_of_latin_letters(spark, odd_docs):
+    docs = spark.createDataFrame([(1, "It's ÉPÉE-Épée x2y"), (2, None), (3, "日本")], "doc_id long, text string")
+    assert [r.word for r in spelling.words_of(docs).collect()] == ["it", "s", "ÉpÉe", "Épée", "x", "y"]
