@@ -7,9 +7,9 @@ have them, and never miss one. Slices summed by the terms' weights thus bound ea
 document's score from above. Documents whose bound is under the score of the k-th
 best found so far are left out; all others are scored exactly from their texts.
 
-Documents with similar numbers of terms share a block, so that short ones need
-short signatures only. A term that occurs often is hashed once more for each count
-in ``LEVELS`` that it reaches, which keeps the bounds close.
+A term that occurs often is hashed once more for each count in ``LEVELS`` that it
+reaches, which keeps the bounds close. Documents with similar numbers of such
+entries share a block, so that short ones need short signatures only.
 """
 
 from __future__ import annotations
@@ -31,11 +31,11 @@ from tickwise.functions.plan import materialize
 TERMS = bytes(b + 32 if 65 <= b <= 90 else b if b > 127 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
 
 LEVELS = (1, 2, 3, 4, 6, 8, 12, 16, 32, 64)
-# Slices that each term sets, and bits of signature for each term.
+# Slices that each entry sets, and bits of signature for each entry.
 HASHES = 8
 BITS = 20
-# Terms that the documents of a block may have together.
-BLOCK_TERMS = 1 << 19
+# Entries that the documents of a block may have together.
+BLOCK_ENTRIES = 1 << 19
 # Queries, and bytes of their texts, that are answered in one pass over the index, and queries bounded together.
 PASS_QUERIES, PASS_BYTES = 4096, 4 << 20
 TOGETHER = 256
@@ -51,7 +51,8 @@ def terms_of(text: bytes | None) -> list[bytes]:
 
 def slice_numbers(hashes: np.ndarray, level: int, width: int) -> np.ndarray:
     """The slices that each term sets (one row for each of ``hashes``) when it reaches ``level``."""
-    first = (hashes ^ np.uint64(level) * STEP) * STEP
+    first = (hashes + np.uint64(level)) * STEP
+    first = (first ^ first >> np.uint64(32)) * STEP
     second = (first >> np.uint64(29) ^ first) * STEP | np.uint64(1)
     return ((first[:, None] + np.arange(HASHES, dtype=np.uint64) * second[:, None] >> np.uint64(20)) % np.uint64(width)).astype(np.int64)
 
@@ -60,10 +61,11 @@ class Block:
     """Documents whose terms are being gathered for one block of the index."""
 
     def __init__(self):
-        self.ids, self.sizes, self.known = [], [], []
+        self.ids, self.sizes, self.known, self.most = [], [], [], 0
         self.hashes, self.counts, self.held_by = [], [], Counter()
 
-    def add(self, doc_id: int | None, counts: Counter) -> None:
+    def add(self, doc_id: int, counts: Counter, entries: int) -> None:
+        self.most = max(self.most, entries)
         self.held_by.update(counts.keys())
         self.sizes.append(counts.total())
         self.ids.append(doc_id)
@@ -73,7 +75,7 @@ class Block:
 
     def packed(self) -> dict:
         """The block as a row of the index."""
-        width, row = BITS * max(self.known), -(-len(self.ids) // 8) * 8
+        width, row = BITS * self.most, -(-len(self.ids) // 8) * 8
         bits = np.zeros((width, row), dtype=bool)
         hashes, counts = np.array(self.hashes, dtype=np.uint64), np.array(self.counts)
         owners = np.repeat(np.arange(len(self.ids)), self.known)
@@ -100,10 +102,11 @@ def build_index(spark: SparkSession, docs: DataFrame) -> DataFrame:
                 counts = Counter(terms_of(text))
                 if not counts:
                     continue
-                size = len(counts).bit_length()
+                entries = int(np.searchsorted(LEVELS, list(counts.values()), "right").sum())
+                size = entries.bit_length()
                 block = blocks.setdefault(size, Block())
-                block.add(doc_id, counts)
-                if len(block.ids) << size >= BLOCK_TERMS:
+                block.add(doc_id, counts, entries)
+                if len(block.ids) << size >= BLOCK_ENTRIES:
                     yield pa.RecordBatch.from_pylist([blocks.pop(size).packed()], schema)
         for size in sorted(blocks):
             yield pa.RecordBatch.from_pylist([blocks.pop(size).packed()], schema)
