@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tickwise.session import scratch_path
 from tickwise.sources import wire
 from tickwise.streaming import archive as AR
+from tickwise.streaming import bursts as BU
 from tickwise.streaming import candles as SC
 from tickwise.streaming import replay as RP
 
@@ -112,3 +113,20 @@ def test_compaction_merges_files_and_keeps_every_trade(spark):
     sizes = AR.folder_sizes(SC.read_archive(spark, small), 2_000).collect()
     assert all(r.files <= r.needed for r in sizes)
     assert SC.read_archive(spark, small).count() == len(rows)
+
+
+def test_bursts_join_across_batches_and_restarts(spark):
+    """The stream stops after the first two days of arrivals and goes on from its checkpoint."""
+    days = [[(0, 1.0), (60, 2.0), (200, float("nan")), (500, 1.0)], [(321, 5.0), (700, 1.0)], [(261, 4.0), (7000, 9.0), (7060, 8.0)], [(120, 3.0)]]
+    work = scratch_path(spark, "burst-test")
+
+    def run(arrived):
+        for day in arrived:
+            rows = _wire_rows(10 * day, days[day], day)
+            spark.createDataFrame(rows, SC.WIRE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{work}/topic")
+        topic = SC.read_trade_stream(spark, f"{work}/topic", fmt="parquet", max_per_trigger=1)
+        BU.write_burst_log(topic, f"{work}/log", f"{work}/checkpoint", available_now=True).awaitTermination()
+        found = BU.bursts(BU.read_burst_log(spark, f"{work}/log")).orderBy("burst_start").collect()
+        return [((r.burst_start - T0).seconds, (r.burst_end - T0).seconds, r.num_trades, r.volume, str(r.high), r.low) for r in found]
+    assert run([0, 1]) == [(0, 60, 2, 2.0, "2.0", 1.0)]
+    assert run([2, 3]) == [(0, 120, 3, 3.0, "3.0", 1.0), (261, 321, 2, 2.0, "5.0", 4.0), (7000, 7060, 2, 2.0, "9.0", 8.0)]

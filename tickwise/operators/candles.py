@@ -22,7 +22,7 @@ NEWEST_FIRST_SQL = ("updated_at DESC, batch_id DESC, (close IS NULL)::INT + (ope
                     "high DESC NULLS LAST, low DESC NULLS LAST, num_trades DESC NULLS LAST, "
                     "volume DESC NULLS LAST, window_end DESC NULLS LAST")
 
-# Bit layout of the packed trade-order key (see ``_order_key``).
+# Bit layout of the packed trade-order key (see ``trade_order``).
 _OFFSET_BITS = 64
 _PARTITION_BITS = 32
 _REL_MS_LIMIT = 1 << 30  # windows up to ~12.4 days keep the packed key exact
@@ -32,7 +32,7 @@ def _dec(text: str) -> Column:
     return F.expr(f"CAST('{text}' AS DECIMAL(38,0))")
 
 
-def _order_key(rel_ms: Column, partition: Column, offset: Column) -> Column:
+def trade_order(rel_ms: Column, partition: Column, offset: Column) -> Column:
     """Pack (milliseconds into the window, partition, offset) into one DECIMAL(38,0).
 
     Ordering trades by the packed number equals ordering by the tuple, and a
@@ -69,7 +69,7 @@ def ohlcv(trades: DataFrame, interval: str = "1 minute",
         ms, part, off = order
         rel = F.col(ms) - F.unix_millis(F.col("_w.start"))
         if _interval_ms(interval) <= _REL_MS_LIMIT:
-            key = _order_key(rel, F.col(part), F.col(off))
+            key = trade_order(rel, F.col(part), F.col(off))
         else:
             key = F.struct(F.col(ms), F.col(part), F.col(off))
     else:

@@ -1,4 +1,4 @@
-"""Reports over the gap-filled series of pairs that trade in most minutes."""
+"""Market reports over trades and over the gap-filled minute series."""
 
 from __future__ import annotations
 
@@ -6,11 +6,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.plan import materialize
+from tickwise.operators import alerts as AL
+from tickwise.operators import averages as AV
+from tickwise.operators import bars as B
 from tickwise.operators import candles as C
+from tickwise.operators import coverage as CV
+from tickwise.operators import latency as L
 from tickwise.operators import marts as K
 from tickwise.operators import minutes as M
-from tickwise.plans.models import minute_frame_from_log
+from tickwise.operators import reversals as RV
+from tickwise.plans.models import decoded_trades, minute_frame_from_log
 from tickwise.sources import tables as S
+from tickwise.sources import wire as WR
 
 HORIZONS = (5, 15, 60)
 SIGNALS = ("signal_rsi", "trend_direction", "trade_recommendation")
@@ -22,10 +29,14 @@ def read_busy_log(spark: SparkSession, root: str) -> DataFrame:
     return S.read_table(spark, root, "busy_candle_log", S.CANDLE_LOG_COLUMNS)
 
 
+def frame_of(spark: SparkSession, log: DataFrame) -> DataFrame:
+    """The minute frame of a candle log, ending with the newest candle's own minute."""
+    return M.minute_frame(materialize(spark, C.latest_revision(log), "latest_candles"), trailing=False)
+
+
 def traded_frame(spark: SparkSession, root: str) -> DataFrame:
-    """The minute frame of the busy log, ending with the newest candle's own minute."""
-    latest = materialize(spark, C.latest_revision(read_busy_log(spark, root)), "busy_latest")
-    return M.minute_frame(latest, trailing=False)
+    """The minute frame of the busy log."""
+    return frame_of(spark, read_busy_log(spark, root))
 
 
 def candle_grid_trailing_off(spark: SparkSession, root: str) -> DataFrame:
@@ -34,12 +45,17 @@ def candle_grid_trailing_off(spark: SparkSession, root: str) -> DataFrame:
 
 
 def candle_gap_report(spark: SparkSession, root: str) -> DataFrame:
-    """Every stretch of minutes without a candle, and how much of it no symbol traded in.
+    """Every stretch of minutes without a candle of the busy pairs, and how much of it no symbol traded in."""
+    return gaps_of(spark, traded_frame(spark, root))
+
+
+def gaps_of(spark: SparkSession, frame: DataFrame) -> DataFrame:
+    """Every stretch of gap-filled minutes of a minute frame, and how much of it no symbol traded in.
 
     Runs are found within each symbol and day, then joined across midnight, so a
     busy symbol's history is never in one task.
     """
-    series = materialize(spark, traded_frame(spark, root).select("symbol", "part_day", "mm", "is_gap_filled"), "minutes")
+    series = materialize(spark, frame.select("symbol", "part_day", "mm", "is_gap_filled"), "minutes")
     traded = series.where("NOT is_gap_filled").select("mm").distinct().withColumn("traded", F.lit(1))
     gaps = series.where("is_gap_filled").join(traded, "mm", "left")
     day = Window.partitionBy("symbol", "part_day").orderBy("mm")
@@ -55,6 +71,33 @@ def candle_gap_report(spark: SparkSession, root: str) -> DataFrame:
                          (F.col("last") - F.col("first") + 1).alias("missing_minutes"), "silent_minutes")
 
 
+def alert_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """For every gap in the candle log, whether and when the stream-health alerts were firing."""
+    states = AL.health_alerts(materialize(spark, S.read_metric_samples(spark, root), "metric_samples"))
+    return CV.alert_coverage(spark, gaps_of(spark, frame_of(spark, S.read_candle_log(spark, root))), states)
+
+
+def exponential_indicators(spark: SparkSession, root: str) -> DataFrame:
+    """Exponential averages, MACD and Wilder's RSI of the busy pairs, carried through their whole history."""
+    return AV.exponential_indicators(spark, traded_frame(spark, root).select("symbol", "part_day", "mm", "close_price"))
+
+
+def price_reversals(spark: SparkSession, root: str) -> DataFrame:
+    """Places where a busy pair's price falls for minutes in a row, may rest, and then rises for minutes."""
+    return RV.price_reversals(spark, traded_frame(spark, root).select("symbol", "part_day", "mm", "close_price", "prev_price"))
+
+
+def volume_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Every pair's trades in bars of a hundredth of the quantity it traded."""
+    return B.volume_bars(spark, decoded_trades(spark, root))
+
+
+def trade_latency_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """How long trades take from the exchange to the broker, per pair and hour, day and month."""
+    trades = WR.decode_trades(S.read_wire_records(spark, root), drop_invalid=True, keep=("broker_time",))
+    return L.latency_percentiles(spark, trades)
+
+
 def daily_market_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per day: active pairs, quote volume and the share of minutes in each sentiment band."""
     breadth = K.market_breadth(minute_frame_from_log(read_busy_log(spark, root)))
