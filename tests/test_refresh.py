@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tickwise.plans import candle_jobs, refresh
 from tickwise.session import scratch_path
@@ -72,3 +73,42 @@ def test_append_keeps_the_rows_a_stream_wrote(spark):
 def test_invalid_record_fails_the_decoding_job(spark, data_root):
     with pytest.raises(Exception, match="invalid wire record"):
         candle_jobs.decode_wire_records(spark, f"{data_root}/sf0.001").collect()
+
+
+def test_checks_after_a_refresh_count_changed_dates_only(spark, monkeypatch):
+    root = scratch_path(spark, "refresh-checks")
+    pairs = spark.createDataFrame([("AAA", "a", "USDT", "x", None)], PAIRS)
+    counted, failures = [], refresh.Q.rule_failures
+
+    def counting(tables, dates):
+        counted.append(sorted(str(r[0].date()) for r in tables["continuous_candles"].select("trade_date").distinct().collect()))
+        return failures(tables, dates)
+    monkeypatch.setattr(refresh.Q, "rule_failures", counting)
+
+    def run(minutes, pairs=pairs, **options):
+        report = refresh.refresh_tables(spark, _log(spark, minutes), pairs, root, **options)
+        if report is not None:
+            found = {tuple(r) for r in report.collect()}
+            monkeypatch.setattr(refresh.Q, "rule_failures", failures)
+            assert len(found) == 47 and found == {tuple(r) for r in refresh.quality_of(spark, root).collect()}
+            monkeypatch.setattr(refresh.Q, "rule_failures", counting)
+    # The first close is 0 and breaks a rule on the first day.
+    run([-1, 5])
+    run([-1, 5, 12])
+    run([-1, 5, 12, 14], run_checks=False)
+    run([-1, 5, 12, 14, 15])
+    run([-1, 5, 12, 14, 15])
+    run([-1, 5, 12, 14, 15, 16], pairs.withColumn("symbol_code", F.lit("BBB")))
+    first, second = "2024-02-01", "2024-02-02"
+    assert counted == [[first], [first, second], [second], [second], [first, second]]
+
+
+def test_dates_have_few_files_whatever_the_number_of_tasks(spark, data_root):
+    for partitions in ("4", "16"):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        try:
+            written = candle_jobs.technical_indicators(spark, f"{data_root}/sf0.001")
+            dates = written.select("trade_date").distinct().count()
+            assert len(written.inputFiles()) <= dates + 2
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "4")

@@ -40,24 +40,25 @@ def recent_minute_frame(log: DataFrame, start: str | None = None, end: str | Non
     for one ``symbol`` or all. Older candles enter through one aggregate per
     symbol: its first minute and the close it carries into those days.
     """
-    latest = materialize(log.sparkSession, C.latest_revision(log), "latest_candles")
-    last = latest.agg(F.unix_micros(F.max("window_end"))).first()[0]
+    spark = log.sparkSession
+    last = log.agg(F.unix_micros(F.max("window_end"))).first()[0]
     if last is None:
-        return M.minute_frame(latest)
+        return M.minute_frame(log)
     since = last - newest * M.MICROS_PER_MINUTE
     if start is not None:
         since = min(since, micros(start))
     day = since // (M.MINUTES_PER_DAY * M.MICROS_PER_MINUTE)
     before = M.minute_timestamp(F.lit(day * M.MINUTES_PER_DAY - M.HALO - 1))
+    # Revisions are ranked within a candle, so both filters may come first.
     if symbol is not None:
-        latest = latest.where(F.col("symbol") == symbol)
-    older = F.col("close").isNotNull() & (F.col("window_start") <= before)
-    per_symbol = latest.groupBy("symbol").agg(
-        F.min("window_start").alias("first_seen"),
-        F.max_by("close", F.when(older, F.col("window_start"))).alias("seed_close"))
+        log = log.where(F.col("symbol") == symbol)
+    shown = materialize(spark, C.latest_revision(log.where(F.col("window_start") > before)), "latest_candles")
+    older = C.latest_revision(log.where(F.col("window_start") <= before)).groupBy("symbol").agg(
+        F.max_by("close", F.when(F.col("close").isNotNull(), F.col("window_start"))).alias("seed_close"))
+    first = log.groupBy("symbol").agg(F.min("window_start").alias("first_seen"))
+    per_symbol = materialize(spark, first.join(older, "symbol", "left"), "symbol_history")
     last_end = F.timestamp_micros(F.lit(last if end is None else min(last, micros(end))))
-    return M.minute_frame(latest.where(F.col("window_start") > before), last_end, per_symbol.drop("seed_close"),
-                          since_day=day, seed=per_symbol.drop("first_seen"))
+    return M.minute_frame(shown, last_end, per_symbol.drop("seed_close"), since_day=day, seed=per_symbol.drop("first_seen"))
 
 
 def micros(time: str) -> int:
@@ -83,27 +84,13 @@ def backfill_rows(trades: DataFrame, batch_id: int = 0, now: str = "2026-06-15 0
         F.to_timestamp(F.lit(now)).alias("updated_at"))
 
 
-def dated_layout(df: DataFrame) -> DataFrame:
-    """Range-partition rows by (trade_date, symbol) before a date-partitioned write.
-
-    Each task then holds a contiguous run of dates and symbols, so it writes
-    into one or two date folders (few, large files), and a heavy day is split
-    across tasks by symbol instead of landing in one.
-    """
-    keys = ["trade_date", "symbol"] if "symbol" in df.columns else ["trade_date"]
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(parts, *keys)
-
-
 def save_dated(spark: SparkSession, df: DataFrame, name: str, sort_by: tuple[str, ...] = ("symbol",)) -> DataFrame:
     """Write a table partitioned by ``trade_date`` and read it back.
 
-    The rows keep the partitioning they were computed in (the minute series
-    is already grouped by symbol and day), so the write needs no further
-    shuffle; range sampling would recompute the whole plan. The refresh job,
-    which writes from a staged copy, uses ``dated_layout`` instead.
+    Rows of a date are put together first and split again by size, so a date has as
+    many files as its size needs, whatever the number of tasks.
     """
-    return materialize(spark, df, name, partition_by=("trade_date",), sort_by=sort_by)
+    return materialize(spark, df.hint("rebalance", "trade_date"), name, partition_by=("trade_date",), sort_by=sort_by)
 
 
 def decoded_trades(spark: SparkSession, root: str) -> DataFrame:
