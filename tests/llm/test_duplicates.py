@@ -62,11 +62,14 @@ def test_ball_links_connect_what_is_within_the_bound(spark):
     assert {p: got.get(p, p) for p in signed} == root
 
 
-def test_long_chains_close(spark):
-    order = random.Random(1).sample(range(60), 60)
-    links = spark.createDataFrame(list(zip(order, order[1:])) + [(100, 101), (101, 100), (100, 101)], "a long, b long")
+def test_long_chains_close_in_few_passes(spark, monkeypatch):
+    order = random.Random(1).sample(range(400), 400)
+    links = spark.createDataFrame(list(zip(order, order[1:])) + [(1000, 1001), (1001, 1000), (1000, 1001)], "a long, b long")
+    passes, write = [], components.materialize
+    monkeypatch.setattr(components, "materialize", lambda *args: passes.append(args) or write(*args))
     got = {r.node: r.root for r in components.connected_components(spark, links).collect()}
-    assert got == {n: 0 for n in range(60)} | {100: 100, 101: 100}
+    assert got == {n: 0 for n in range(400)} | {1000: 1000, 1001: 1000}
+    assert len(passes) <= 2 + 12
 
 
 def test_near_copies_of_odd_documents(spark, odd_docs, no_docs):

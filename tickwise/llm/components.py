@@ -12,9 +12,10 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node it reaches, for each end of a link.
 
     ``links`` has two columns of one orderable type, in any order and with
-    repeats. Each pass takes the smallest root among the neighbours and then the
-    root of that root, so long chains close in few passes. Passes are written to
-    the shared folder; only a flag reaches the driver.
+    repeats. Each pass takes the smallest root among the neighbours, lowers the
+    root that a node had as well, and then takes the root of that root. So the
+    number of passes grows with the logarithm of a chain's length. Passes are
+    written to the shared folder; only a flag reaches the driver.
     """
     left, right = links.columns
     both = links.select(F.col(left).alias("node"), F.col(right).alias("near"))
@@ -25,6 +26,8 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
         seen = roots.select(F.col("node").alias("near"), F.col("root").alias("seen"))
         lowest = both.join(seen, "near").groupBy("node").agg(F.min("seen").alias("seen"))
         hooked = roots.join(lowest, "node").select("node", F.col("root").alias("was"), F.least("root", "seen").alias("up"))
+        pulled = hooked.groupBy(F.col("was").alias("node")).agg(F.min("up").alias("pulled"))
+        hooked = hooked.join(pulled, "node", "left").select("node", "was", F.least("up", "pulled").alias("up"))
         above = roots.select(F.col("node").alias("up"), F.col("root").alias("top"))
         step = hooked.join(above, "up").select("node", "was", F.least("up", "top").alias("root"))
         step = materialize(spark, step, "roots")
