@@ -1,9 +1,9 @@
 import math
 
-from tickwise.sources import feed
+from tickwise.sources import feed, tables
 
-# Exchange messages made up for the test.
-SAMPLE = '{"q":"7.25","p":"0.0318","T":1751871661004,"s":"ZEPHUSDT","e":"trade","t":88,"E":1751871661377,"m":false}'
+# Exchange messages made up for the test, with the fields in the exchange's own order.
+SAMPLE = '{"e":"trade","E":1751871661377,"s":"ZEPHUSDT","t":88,"p":"0.0318","q":"7.25","T":1751871661004,"m":false}'
 
 
 def _classify(spark, payloads):
@@ -71,3 +71,12 @@ def test_reject_summary_accounts_for_every_message(spark, data_root):
 def test_repeated_key_keeps_last_value(spark):
     got = _classify(spark, ['{"e":"trade","s":"X","p":"1","q":"1","T":1,"T":2}'])
     assert got[0].outcome == "accepted" and got[0].event_time_ms == 2
+
+
+def test_tracked_trades_match_listed_codes_exactly(spark, tmp_path):
+    file = tmp_path / "pairs.csv"
+    file.write_text("symbol_code,base_asset_name,quote_asset,exchange,sector\nBTCUSDT,Bitcoin,USDT,Somewhere,\nBTCUSDT,Bitcoin,USDT,Elsewhere,Coins\n")
+    pairs = tables.load_pairs_csv(spark, str(file))
+    assert [(r.exchange, r.sector) for r in pairs.collect()] == [("Somewhere", None), ("Elsewhere", "Coins")]
+    trades = spark.createDataFrame([("BTCUSDT", 1), ("btcusdt", 2), ("BTCUSDT ", 3), (None, 4), ("BTCUSDT", 5)], "symbol string, n int")
+    assert sorted(r.n for r in feed.tracked_trades(trades, pairs).collect()) == [1, 5]

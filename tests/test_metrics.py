@@ -105,3 +105,47 @@ def test_batch_lag_uses_the_newest_offset_by_then(spark):
     assert got == {(0, "0"): (5, None, None), (1, "0"): (90, 110.0, 20.0), (1, "1"): (7, None, None),
                    (2, "0"): (200, 150.0, -50.0)}
     assert LG.batch_lag(progress, samples).count() == 4
+
+
+def test_consumed_per_minute_and_partition_counts(spark):
+    group = [("consumergroup", "g"), ("instance", "k"), ("partition", "0"), ("topic", "t")]
+    rows = [(_at(k), MT.GROUP_OFFSET, group, 50.0 * k) for k in range(4)]
+    rows += [(_at(k), MT.TOPIC_PARTITIONS, [("instance", i), ("job", "x"), ("topic", "t")], v) for k, i, v in ((0, "k", 2.0), (1, "k", 3.0), (0, "l", 9.0))]
+    samples = _samples(spark, rows)
+    assert {r.t.minute: r.per_minute for r in MT.consumed_per_minute(samples).collect()} == {1: 10.0, 2: 20.0, 3: 30.0}
+    assert {r.instance: r.partitions for r in MT.topic_partitions(samples).collect()} == {"k": 3.0, "l": 9.0}
+
+
+def test_label_values_leave_out_hidden_topics(spark):
+    rows = [(_at(0), MT.PARTITION_OFFSET, [("topic", t)], 1.0) for t in ("t", "t", "--kafka", "__consumer_offsets")]
+    rows.append((_at(0), MT.TOPIC_PARTITIONS, [("instance", "k"), ("job", "x"), ("topic", "u")], 1.0))
+    assert {tuple(r) for r in MT.label_values(_samples(spark, rows)).collect()} == {("job", "x"), ("instance", "k"), ("topic", "t")}
+
+
+def test_heap_alert_fires_after_five_minutes(spark):
+    heap, other = ([("area", a), ("instance", "d"), ("job", "spark-driver")] for a in ("heap", "nonheap"))
+    rows = [(_at(k), "jvm_memory_bytes_used", heap, 90.0 if k < 7 else 80.0) for k in range(9)]
+    rows += [(_at(k), "jvm_memory_bytes_max", labels, v) for k in range(9) for labels, v in ((heap, 100.0), (other, -1.0))]
+    states = [(r.value, r.state) for r in AL.heap_alert(_samples(spark, rows)).orderBy("t").collect()]
+    assert states == [(90.0, "pending")] * 5 + [(90.0, "firing")] * 2 + [(80.0, "resolved"), (80.0, "normal")]
+
+
+def test_run_status_takes_the_latest_valid_gauges(spark):
+    rows = [(_at(k), MT.INPUT_RATE, [("run_id", "a")], v) for k, v in ((0, 1.0), (1, 2.0), (2, float("nan")))]
+    rows.append((_at(-30), MT.STATE_ROWS, [("run_id", "b")], 7.0))
+    got = {r.run_id: (r.last_seen, r.status, r.input_rate, r.state_rows) for r in MT.run_status(_samples(spark, rows), now=str(_at(5))).collect()}
+    assert got == {"a": (_at(2), "active", 2.0, None), "b": (_at(-30), "stopped", None, 7.0)}
+
+
+def test_health_flags_need_five_samples_and_allow_for_restarts(spark):
+    def gauge(run, metric, values, sub=None):
+        labels = ([("metric", sub)] if sub else []) + [("run_id", run)]
+        return [(_at(0, 15 * k), metric, labels, float(v)) for k, v in enumerate(values)]
+    rows = gauge("bad", MT.INPUT_RATE, [9]) + gauge("bad", MT.PROCESSING_RATE, [8]) + gauge("bad", MT.LATENCY, [9, 1, 2, 3, 4, 5])
+    rows += gauge("bad", MT.STATE_ROWS, [1, 2, 3, 4, 5]) + gauge("bad", MT.OTHER, [7] * 5, "eventTime-watermark")
+    # 1,500 ms, a restart, then 6,000 ms more in a minute.
+    rows += gauge("bad", MT.OTHER, [8000, 9500, 1000, 4000, 6000], "jvm-gc-time")
+    rows += gauge("short", MT.LATENCY, [1, 2, 3, 4]) + gauge("short", MT.STATE_ROWS, [1, 2]) + gauge("short", MT.OTHER, [7, 7], "eventTime-watermark")
+    rows += gauge("short", MT.OTHER, [0, 9000], "jvm-gc-time")
+    got = {r.run_id: tuple(r)[1:] for r in MT.stream_health(_samples(spark, rows)).collect()}
+    assert got == {"bad": (True,) * 5 + (7.5 / 60,), "short": (False,) * 5 + (None,)}
