@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 from collections import Counter, defaultdict
 from hashlib import sha256
 from pathlib import Path
@@ -204,3 +205,20 @@ def test_pipeline_keeps_clean_documents_once(spark, data_root, name):
     import corpus_pipeline
     got = by_id(corpus_pipeline.run(spark, f"{data_root}/{name}"))
     assert 0 < len(got) < 200 and all(r.lossless for r in got.values())
+
+
+def test_article_text_stays_whatever_its_names(spark):
+    kept = """<article><h1>Head of it</h1><section id="social-impact"><p>It changed many lives.</p></section>
+    <section id="related-work"><p>Others wrote about it.</p></section><p title=it's>Share price <span class="share-price">12</span> up</p>
+    <div class="related-links">More like this</div><div class="ad-slot ads">Buy now</div><section id="comments">I liked it</section></article>"""
+    html = f"<html><body><nav>Home About</nav>{kept}<footer>All rights</footer></body></html>"
+    pages = spark.createDataFrame([(1, "u", html), (2, "u", html + "<a x='" * 200_000)], "page_id long, url string, html string")
+    want = "\n\n".join(["Head of it", "It changed many lives.", "Others wrote about it.", "Share price 12 up"])
+    assert {r.page_id: r.text for r in main_text.extract(pages).collect()} == {1: want, 2: want}
+
+
+def test_broken_tags_take_linear_time():
+    for broken in ("<a x='" * 170_000, "<p title=it's>x" * 70_000, "<" * 1_000_000):
+        began = time.process_time()
+        main_text.main_text(broken, {})
+        assert time.process_time() - began < 5

@@ -36,9 +36,11 @@ ASIDE = {"nav", "aside", "footer", "header", "form", "button", "select", "textar
 BESIDE = (r"ads?|advert\w*|comments?|cookies?|footer|menu|nav\w*|newsletter|promo\w*|related|share|sidebar|social|"
           r"sponsor\w*|subscribe")
 ASIDE_NAME = re.compile(rf"(?:^|[-_])(?:{BESIDE}|banner|header|notice|widget)(?:$|[-_])", re.I)
-# Those that hold no main text within MAIN either. Headers there have the headline, and
-# page builders wrap any text in widgets; "has-sidebar" names the block next to one.
-BESIDE_NAME = re.compile(rf"(?:^|[-_])(?<!has[-_])(?<!with[-_])(?<!no[-_])(?:{BESIDE})(?:$|[-_])", re.I)
+# Blocks that hold no main text within MAIN either. The whole name must say so: "related-links" does, while
+# "related-work" and "social-impact" may head a part of the article. Headers there have the headline.
+PLACES = "article|post|page|site|entry|reader|user"
+HOLDERS = "area|bar|block|box|buttons?|container|form|icons?|items?|links?|list|panel|posts?|section|slot|unit|widget|wrapper"
+BESIDE_NAME = re.compile(rf"(?:(?:{PLACES})[-_])?(?:{BESIDE})(?:[-_](?:{HOLDERS}|\d+))*", re.I)
 # Names whose weights every task gets, the most frequent first. The weights of all
 # others are joined to the pages that have them.
 NAMES = 10_000
@@ -49,13 +51,15 @@ LENIENCE = math.log(9)
 TAG_SCORE = -0.01
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z) | <(script|style)\b.*?(?:</\1\s*>|\Z) | <[!?][^>]*>
-                   | <(/?)([a-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)> | [^<]+ | <""", re.S | re.I | re.X)
+                   | <(/?)([a-z][^\s/>]*)((?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+)> | (?P<text>(?:[^<]|<(?![a-z/!?]))+|<)""", re.S | re.I | re.X)
+# A tag that never ends takes the rest of the page with it.
+OPEN_TAG = re.compile(r"<[a-z/!]", re.I)
 NAMED = re.compile(r"""\b(?:class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
 def beside(tag: str, names: set[str]) -> bool:
     """Whether an element within MAIN holds something else than main text."""
-    return tag in ASIDE - {"header"} or tag != "main" and any(BESIDE_NAME.search(n[1:]) for n in names)
+    return tag in ASIDE - {"header"} or tag not in INLINE | {"main"} and any(BESIDE_NAME.fullmatch(n[1:]) for n in names)
 
 
 def parts(html: str) -> Iterator[tuple[str, str, tuple[frozenset[str], bool | None]]]:
@@ -63,12 +67,15 @@ def parts(html: str) -> Iterator[tuple[str, str, tuple[frozenset[str], bool | No
 
     That is true within MAIN, except (None) in the asides there, whatever they hold.
     """
+    unended = OPEN_TAG.search(html, html.rfind(">") + 1)
+    if unended:
+        html = html[:unended.start()]
     stack = [("", (frozenset(), False))]
     for token in TOKEN.finditer(html):
         tag = (token[3] or "").lower()
         if not tag:
-            if token[0][0] != "<" or token[0] == "<":
-                yield "", token[0], stack[-1][1]
+            if token["text"]:
+                yield "", token["text"], stack[-1][1]
             continue
         if token[2]:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), None)
