@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from tickwise.llm.documents import map_texts
+from tickwise.llm.merges import MergeTable
 
 SPACE_MARK = "▁"
 DROPOUT = 0.1
@@ -29,6 +30,8 @@ DROPOUT = 0.1
 KEPT = 800_000
 # Longest word whose merges all have a bit in 64: n characters form 3 (n - 1) pairs at most.
 SHORT_WORD = 22
+# Words whose segmentations are looked up, and the missing ones made, together.
+WORDS_AT_ONCE = 500_000
 
 
 class Segmenter:
@@ -62,9 +65,9 @@ class Segmenter:
         marks = re.escape("".join(c for c in punctuation if c not in joined)) or alone
         rest = rf"[^ {alone}{marks}]|(?<![^\W\d_])[{marks}]"
         self.word = re.compile(f"[{alone}]| *(?:{rest})+|[{marks}](?:{rest})*| +")
+        self.merges = MergeTable(self.ranks, {p: np.frombuffer(i, np.int32)[0] for p, i in self.ids.items()}, SHORT_WORD)
         self.seed, self.limit = seed, round(dropout * (1 << 16))
-        self.known: dict[str, list] = {}
-        self.n_known = 0
+        self.forget()
 
     def skips(self, key: int, n: int) -> np.ndarray:
         """``n`` numbers whose 64 bits are each set with the dropout probability."""
@@ -113,42 +116,99 @@ class Segmenter:
         pieces = [word[start:end] for start, end in enumerate(ends) if end]
         return b"".join([self.ids.get(p) or b"".join([self.byte_ids[b] for b in p.encode()]) for p in pieces]), turns
 
-    def kept(self, word: str, skipped: int) -> list:
-        """The ids of one word, the bits of the merges that had their turn, and what one more skip leads to."""
-        packed, turns = self.segment(word, skipped)
-        self.n_known += 1
-        return [packed, (1 << turns) - 1, None]
+    def forget(self) -> None:
+        """Start without known segmentations. They are numbered, and have an entry in each array."""
+        self.plain: dict[str, int] = {}  # of each word, the one without skips
+        self.after: dict[int, int] = {}  # what one more skip leads to, by number << 6 | turn
+        self.words: list[str] = []
+        self.skipped = np.zeros(0, dtype=np.uint64)
+        self.turns = np.zeros(0, dtype=np.uint64)  # the bits of the merges that had their turn
+        self.ends = np.zeros(1, dtype=np.int64)  # where the ids end in ``tokens``, after a leading 0
+        self.tokens = np.zeros(0, dtype=np.int32)
+
+    def add(self, words: list[str], skipped: np.ndarray) -> np.ndarray:
+        """Segment words with the given merges skipped; their new numbers."""
+        made = self.merges.segment(words, skipped)
+        made = [m or self.segment(w, s) for m, w, s in zip(made, words, skipped.tolist())]
+        turns = np.array([t for _, t in made], dtype=np.uint64)
+        return self.keep(words, skipped, [ids for ids, _ in made], (np.uint64(1) << turns) - np.uint64(1))
+
+    def keep(self, words: list[str], skipped: np.ndarray, packed: list[bytes], turns: np.ndarray) -> np.ndarray:
+        first = len(self.words)
+        self.words += words
+        self.skipped = np.concatenate([self.skipped, skipped])
+        self.turns = np.concatenate([self.turns, turns])
+        sizes = np.fromiter(map(len, packed), dtype=np.int64, count=len(packed)) // 4
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+        self.tokens = np.concatenate([self.tokens, np.frombuffer(b"".join(packed), dtype=np.int32)])
+        return np.arange(first, len(self.words))
+
+    def follow_skips(self, numbers: np.ndarray, skips: np.ndarray) -> None:
+        """Replace the plain segmentation of each word by the one its skips lead to.
+
+        Each pass takes the first open skip of every word, and makes the segmentations
+        that are not known yet together.
+        """
+        still = np.flatnonzero(skips & self.turns[numbers])
+        while len(still):
+            due = skips[still] & self.turns[numbers[still]]
+            first = due & (~due + np.uint64(1))
+            turn = np.frexp(first.astype(np.float64))[1] - 1
+            steps, step_of = np.unique(numbers[still] << 6 | turn, return_inverse=True)
+            to = np.array([self.after.get(s, -1) for s in steps.tolist()], dtype=np.int64)
+            new = steps[to < 0]
+            if len(new):
+                skipped = self.skipped[new >> 6] | np.uint64(1) << (new & 63).astype(np.uint64)
+                made = self.add([self.words[i] for i in (new >> 6).tolist()], skipped)
+                self.after.update(zip(new.tolist(), made.tolist()))
+                to[to < 0] = made
+            numbers[still] = to[step_of]
+            skips[still] ^= first
+            still = still[(skips[still] & self.turns[numbers[still]]) != 0]
+
+    def encode_all(self, texts: list[str | None]) -> list[np.ndarray | None]:
+        """The ids of whole texts; the empty text has none, and null stays null."""
+        out, group, size = [], [], 0
+        for text in texts:
+            words = self.word.findall(f" {text}") if text else []
+            group.append((text, words))
+            size += len(words)
+            if size > WORDS_AT_ONCE:
+                out += self.encode_group(group)
+                group, size = [], 0
+        return out + self.encode_group(group)
+
+    def encode_group(self, group: list[tuple[str | None, list[str]]]) -> list[np.ndarray | None]:
+        """The ids of texts that are cut into words."""
+        if len(self.words) > KEPT or len(self.tokens) > 8 * KEPT:
+            self.forget()
+        words = [w for _, of_text in group for w in of_text]
+        new = [w for w in set(words).difference(self.plain) if len(w) <= SHORT_WORD]
+        self.plain.update(zip(new, self.add(new, np.zeros(len(new), dtype=np.uint64)).tolist()))
+        numbers = np.array([self.plain.get(w, -1) for w in words], dtype=np.int64)
+        keys = [xxhash.xxh64_intdigest(text, self.seed) if text else 0 for text, _ in group]
+        drawn = [self.skips(key, len(of_text)) for key, (_, of_text) in zip(keys, group)]
+        skips = np.concatenate([np.zeros(0, dtype=np.uint64), *drawn])
+        starts = np.cumsum([0, *(len(of_text) for _, of_text in group)])
+
+        # Long words have too many merges for 64 bits, and are hardly ever met twice.
+        places = np.flatnonzero(numbers < 0)
+        packed = []
+        for place, text in zip(places.tolist(), (np.searchsorted(starts, places, "right") - 1).tolist()):
+            more = self.skips(keys[text] + place - int(starts[text]) + 1, 3 * len(words[place]) // 64 + 1)
+            packed.append(self.segment(words[place], int.from_bytes(more.astype("<u8").tobytes(), "little"))[0])
+        none = np.zeros(len(places), dtype=np.uint64)
+        numbers[places] = self.keep([""] * len(places), none, packed, none)
+
+        self.follow_skips(numbers, skips)
+        sizes = self.ends[numbers + 1] - self.ends[numbers]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self.tokens[np.repeat(self.ends[numbers] - ends[:-1], sizes) + np.arange(ends[-1])]
+        return [None if text is None else ids[ends[a]:ends[b]] for (text, _), a, b in zip(group, starts, starts[1:])]
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text; the empty text has none."""
-        if not text:
-            return np.zeros(0, dtype=np.int32)
-        words = self.word.findall(f" {text}")
-        key = xxhash.xxh64_intdigest(text, self.seed)
-        if self.n_known > KEPT:
-            self.known, self.n_known = {}, 0
-        known, out = self.known, []
-        for place, (word, skips) in enumerate(zip(words, self.skips(key, len(words)).tolist())):
-            if len(word) > SHORT_WORD:
-                more = self.skips(key + place + 1, 3 * len(word) // 64 + 1)
-                out.append(self.segment(word, int.from_bytes(more.astype("<u8").tobytes(), "little"))[0])
-                continue
-            found = known.get(word)
-            if found is None:
-                found = known[word] = self.kept(word, 0)
-            skipped = 0
-            while skip := skips & found[1]:
-                skip &= -skip  # the first one
-                skips ^= skip
-                skipped |= skip
-                if found[2] is None:
-                    found[2] = {}
-                after = found[2].get(skip)
-                if after is None:
-                    after = found[2][skip] = self.kept(word, skipped)
-                found = after
-            out.append(found[0])
-        return np.frombuffer(b"".join(out), dtype=np.int32)
+        return self.encode_all([text])[0]
 
     def decode(self, ids) -> str:
         """The text that ``ids`` came from."""
@@ -175,7 +235,7 @@ def encode(docs: DataFrame, model_path: str, dropout: float = DROPOUT, seed: int
 
         def rows(texts):
             plain = [None if t is None else t.decode() for t in texts]
-            ids = [None if t is None else with_model.encode(t) for t in plain]
+            ids = with_model.encode_all(plain)
             sizes = [None if i is None else len(i) for i in ids]
             flat = np.concatenate([i for i in ids if i is not None] or [np.zeros(0, dtype=np.int32)])
             ends = np.cumsum([0, *(n or 0 for n in sizes)])
