@@ -108,6 +108,19 @@ def latest_revision(log: DataFrame) -> DataFrame:
     return log.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def without_superseded(log: DataFrame, keep: str = "1 day") -> DataFrame:
+    """The log with only the newest revision of each settled candle, as ``latest_revision`` picks it.
+
+    A candle is settled if its last write is more than ``keep`` before the last
+    write of the whole log. Others keep every row, repeats included.
+    """
+    candle = Window.partitionBy("symbol", "window_start")
+    newest = candle.orderBy(F.desc("updated_at"), F.desc("batch_id"), *most_complete_first())
+    settled_before = log.select(F.max("updated_at") - F.expr(f"INTERVAL {keep}")).scalar()
+    ranked = log.withColumn("_rn", F.row_number().over(newest)).withColumn("_last", F.first("updated_at").over(newest))
+    return ranked.where((F.col("_rn") == 1) | (F.col("_last") >= settled_before)).drop("_rn", "_last")
+
+
 def differing_candles(rebuilt: DataFrame, logged: DataFrame) -> DataFrame:
     """Minutes in which candles rebuilt from trades and the logged ones disagree.
 

@@ -26,19 +26,20 @@ def symbol_dimension(pairs: DataFrame) -> DataFrame:
                         "symbol_code", "base_asset_name", "quote_asset", "exchange", "sector")
 
 
+def with_signals(frame: DataFrame) -> DataFrame:
+    """A minute frame with the RSI signal, the trend and the recommendation of each minute."""
+    return (frame
+            .withColumn("signal_rsi", rsi_signal(F.col("g14"), F.col("l14")))
+            .withColumn("trend_direction", trend_direction(F.col("s5"), F.col("n5"), F.col("s20"), F.col("n20")))
+            .withColumn("trade_recommendation", trade_recommendation(F.col("trend_direction"), F.col("signal_rsi"))))
+
+
 def technical_analysis(frame: DataFrame, pairs: DataFrame) -> DataFrame:
     """Indicators with pair attributes (left join keeps unlisted symbols) and the three signals."""
     dims = bounded_broadcast(pairs.select(F.col("symbol_code").alias("symbol"), "base_asset_name",
                                           "quote_asset", "exchange", "sector")
                              .where(F.col("symbol").isNotNull()).dropDuplicates(["symbol"]))
-    signal = rsi_signal(F.col("g14"), F.col("l14"))
-    trend = trend_direction(F.col("s5"), F.col("n5"), F.col("s20"), F.col("n20"))
-    enriched = frame.join(dims, "symbol", "left")
-    return (enriched
-            .withColumn("signal_rsi", signal)
-            .withColumn("trend_direction", trend)
-            .withColumn("trade_recommendation", trade_recommendation(F.col("trend_direction"), F.col("signal_rsi")))
-            .select(*ANALYSIS_COLUMNS))
+    return with_signals(frame.join(dims, "symbol", "left")).select(*ANALYSIS_COLUMNS)
 
 
 def market_breadth(frame: DataFrame, leader: str = DOMINANCE_LEADER) -> DataFrame:

@@ -118,3 +118,20 @@ def export_gold_snapshot(spark: SparkSession, root: str, day: str = "2026-06-14"
     """Export each gold table to header-less CSV under ``<target>/dt=<day>/gold/<table>``."""
     written = SK.export_snapshot(gold_of_day(spark, root, day), target or scratch_path(spark, "lake"), day)
     return spark.createDataFrame(list(written.items()), "table_name string, rows_written bigint")
+
+
+def compact_candle_log(spark: SparkSession, root: str, keep: str = "1 day") -> DataFrame:
+    """Rewrite the candle log without superseded revisions, and count its rows before and after.
+
+    The smaller log is a new table in the shared folder; the old one is only read,
+    so it stays whole if a run fails.
+    """
+    log = S.read_candle_log(spark, root)
+    rewritten = materialize(spark, C.without_superseded(log, keep), "candle_log")
+    day = [F.col("symbol"), F.to_date("window_start").alias("candle_date")]
+    before = log.groupBy(*day).agg(F.count(F.lit(1)).alias("rows_before"))
+    candles = rewritten.groupBy("symbol", "window_start").agg(F.count(F.lit(1)).alias("n"), F.max("updated_at").alias("last"))
+    after = candles.groupBy(*day).agg(F.count(F.lit(1)).alias("candles"), F.sum("n").alias("rows_after"),
+                                      F.max("last").alias("last_updated"))
+    return before.join(after, ["symbol", "candle_date"]).select(
+        "symbol", "candle_date", "candles", "rows_before", "rows_after", "last_updated")

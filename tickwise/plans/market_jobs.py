@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from tickwise.functions.plan import materialize
 from tickwise.operators import alerts as AL
 from tickwise.operators import averages as AV
+from tickwise.operators import backtest as BT
 from tickwise.operators import bars as B
 from tickwise.operators import candles as C
 from tickwise.operators import coverage as CV
 from tickwise.operators import latency as L
+from tickwise.operators import lead_lag as LL
 from tickwise.operators import marts as K
 from tickwise.operators import minutes as M
 from tickwise.operators import reversals as RV
@@ -122,3 +124,17 @@ def signal_outcomes(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("occurrences"), F.countDistinct("symbol").alias("symbols"),
                  F.avg((F.col("later") - F.col("close_price")) / F.col("close_price")).alias("mean_return"),
                  F.avg((F.col("later") > F.col("close_price")).cast("double")).alias("up_share")))
+
+
+def signal_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """What trading each busy pair on each signal would have earned, against holding it."""
+    minutes = K.with_signals(traded_frame(spark, root)).select(
+        "symbol", "trade_date", "window_start", "close_price", "is_gap_filled", *SIGNALS)
+    return BT.signal_backtest(materialize(spark, minutes, "signals"))
+
+
+def lead_lag_profile(spark: SparkSession, root: str) -> DataFrame:
+    """How closely each two listed busy pairs move together when one is shifted by up to an hour."""
+    listed = S.read_pairs(spark, root).select(F.col("symbol_code").alias("symbol"))
+    minutes = traded_frame(spark, root).select("symbol", "mm", "close_price", "prev_price")
+    return LL.lead_lag_profile(minutes.join(listed, "symbol", "left_semi"))
