@@ -17,6 +17,7 @@ from tickwise.operators import lead_lag as LL
 from tickwise.operators import marts as K
 from tickwise.operators import minutes as M
 from tickwise.operators import reversals as RV
+from tickwise.operators import similar_days as SD
 from tickwise.plans.models import decoded_trades, minute_frame_from_log
 from tickwise.sources import tables as S
 from tickwise.sources import wire as WR
@@ -138,3 +139,8 @@ def lead_lag_profile(spark: SparkSession, root: str) -> DataFrame:
     listed = S.read_pairs(spark, root).select(F.col("symbol_code").alias("symbol"))
     minutes = traded_frame(spark, root).select("symbol", "mm", "close_price", "prev_price")
     return LL.lead_lag_profile(minutes.join(listed, "symbol", "left_semi"))
+
+
+def similar_trading_days(spark: SparkSession, root: str) -> DataFrame:
+    """For each busy pair's day, the five earlier days of any pair with the most similar price curve."""
+    return SD.similar_days(spark, traded_frame(spark, root).select("symbol", "part_day", "mm", "close_price"))
