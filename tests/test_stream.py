@@ -6,6 +6,7 @@ import uuid
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from tickwise.plans import stream_jobs
 from tickwise.session import scratch_path
 from tickwise.sources import wire
 from tickwise.streaming import archive as AR
@@ -54,6 +55,21 @@ def test_replay_of_an_empty_topic(spark):
     assert log.count() == 0 and RP.drop_counts(topic, log).count() == 0
 
 
+def _store_topic(spark, root):
+    """The topic as a table of several files, which have names of their own."""
+    for day in range(2):
+        rows = _wire_rows(10 * day, [(0, 1.0 + day), (30, 3.0 + day)], day)
+        spark.createDataFrame(rows, SC.WIRE_SCHEMA).write.mode("append").parquet(f"{root}/wire_records.parquet")
+
+
+def test_candle_writer_reads_a_topic_of_many_files(spark):
+    root = scratch_path(spark, "stored-topic")
+    _store_topic(spark, root)
+    got = [(r.open, r.high, r.close, r.num_trades) for r in stream_jobs.stream_trade_candles(spark, root).collect()]
+    assert got == [(1.0, 4.0, 4.0, 4)]
+    assert stream_jobs.archive_trade_stream(spark, root).count() == 4
+
+
 def test_archive_restart_writes_each_record_once(spark):
     work = scratch_path(spark, f"archive-test-{uuid.uuid4().hex[:6]}")
     _write_topic(spark, f"{work}/topic")
