@@ -50,6 +50,13 @@ def test_daily_replay_drops_what_arrives_too_late(spark):
     assert drops == {0: (1, 0), 1: (1, 0), 2: (1, 0), 3: (2, 1)}
 
 
+def test_daily_replay_runs_one_micro_batch_a_day(spark):
+    work = scratch_path(spark, f"stream-test-{uuid.uuid4().hex[:6]}")
+    _, log = RP.replay_days(spark, _write_topic(spark, f"{work}/topic"), first_day="2024-01-01")
+    checkpoint = log.inputFiles()[0].split("/candle_log/")[0] + "/checkpoint"
+    assert spark.read.text(f"{checkpoint}/commits", wholetext=True).count() == len(BATCHES)
+
+
 def test_replay_of_an_empty_topic(spark):
     topic, log = RP.replay_days(spark, spark.createDataFrame([], SC.WIRE_SCHEMA))
     assert log.count() == 0 and RP.drop_counts(topic, log).count() == 0
