@@ -77,6 +77,12 @@ def test_candle_writer_reads_a_topic_of_many_files(spark):
     assert stream_jobs.archive_trade_stream(spark, root).count() == 4
 
 
+def test_bursts_of_a_topic_of_many_files(spark):
+    root = scratch_path(spark, "stored-topic")
+    _store_topic(spark, root)
+    assert [(r.num_trades, r.high, r.low) for r in stream_jobs.trading_bursts(spark, root).collect()] == [(4, 4.0, 1.0)]
+
+
 def test_archive_restart_writes_each_record_once(spark):
     work = scratch_path(spark, f"archive-test-{uuid.uuid4().hex[:6]}")
     _write_topic(spark, f"{work}/topic")
