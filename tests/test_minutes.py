@@ -217,3 +217,15 @@ def test_close_of_a_candle_within_a_minute_is_carried(spark):
     got = M.continuous_candles(M.minute_frame(spark.createDataFrame(rows, LOG_SCHEMA))).orderBy("window_start").collect()
     assert [(r.close_price, r.is_gap_filled, r.trade_volume) for r in got] == [
         (1.0, False, 1.0), (1.0, True, 0.0), (7.0, True, 0.0), (3.0, False, 1.0), (3.0, True, 0.0)]
+
+
+def test_minutes_of_a_day_stay_in_few_tasks(spark):
+    """So that a table by date can be written without moving its minutes again."""
+    latest = spark.createDataFrame([_candle(s, m, 1.0) for s in "ABCDEFGH" for m in (0, 4000)], LOG_SCHEMA)
+    bounds = latest.groupBy("symbol").agg(F.min("window_start").alias("first_seen"))
+    end = latest.agg(F.unix_micros(F.max("window_end"))).first()[0]
+    assert M.spread_for(bounds, end, 4) == 4 and M.spread_for(bounds, end, 1) == 1
+    frame = M.minute_frame(latest, F.timestamp_micros(F.lit(end)), bounds, partitions=4, spread=1)
+    placed = frame.select("trade_date", F.spark_partition_id().alias("at"))
+    tasks = placed.groupBy("trade_date").agg(F.countDistinct("at").alias("n"), F.count("*").alias("rows")).collect()
+    assert [r.n for r in tasks] == [1, 1, 1] and sum(r.rows for r in tasks) == 8 * 4002

@@ -34,6 +34,6 @@ def materialize(spark: SparkSession, df: DataFrame, name: str,
     writer_df = df.sortWithinPartitions(*partition_by, *sort_by) if (partition_by or sort_by) else df
     writer = writer_df.write.mode("errorifexists")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = writer.partitionBy(*partition_by).option("compression", "zstd")
     writer.parquet(path)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)

@@ -28,7 +28,13 @@ def minute_frame_from_log(log: DataFrame) -> DataFrame:
     to the shared folder and read back instead of being recomputed.
     """
     latest = materialize(log.sparkSession, C.latest_revision(log), "latest_candles")
-    return M.minute_frame(latest)
+    end = latest.agg(F.unix_micros(F.max("window_end"))).first()[0]
+    if end is None:
+        return M.minute_frame(latest)
+    bounds = materialize(log.sparkSession, latest.groupBy("symbol").agg(F.min("window_start").alias("first_seen")), "bounds")
+    parts = M.partitions_for(latest, M.grid_rows(bounds, end))
+    return M.minute_frame(latest, F.timestamp_micros(F.lit(end)), bounds, partitions=parts,
+                          spread=M.spread_for(bounds, end, parts))
 
 
 def recent_minute_frame(log: DataFrame, start: str | None = None, end: str | None = None, newest: int = 1,
@@ -58,7 +64,10 @@ def recent_minute_frame(log: DataFrame, start: str | None = None, end: str | Non
     first = log.groupBy("symbol").agg(F.min("window_start").alias("first_seen"))
     per_symbol = materialize(spark, first.join(older, "symbol", "left"), "symbol_history")
     last_end = F.timestamp_micros(F.lit(last if end is None else min(last, micros(end))))
-    return M.minute_frame(shown, last_end, per_symbol.drop("seed_close"), since_day=day, seed=per_symbol.drop("first_seen"))
+    bounds = per_symbol.drop("seed_close")
+    parts = M.partitions_for(log, M.grid_rows(bounds, last, day))
+    return M.minute_frame(shown, last_end, bounds, since_day=day, seed=per_symbol.drop("first_seen"), partitions=parts,
+                          spread=M.spread_for(bounds, last, parts, day))
 
 
 def micros(time: str) -> int:
@@ -84,13 +93,15 @@ def backfill_rows(trades: DataFrame, batch_id: int = 0, now: str = "2026-06-15 0
         F.to_timestamp(F.lit(now)).alias("updated_at"))
 
 
-def save_dated(spark: SparkSession, df: DataFrame, name: str, sort_by: tuple[str, ...] = ("symbol",)) -> DataFrame:
+def save_dated(spark: SparkSession, df: DataFrame, name: str, sort_by: tuple[str, ...] = ("symbol",),
+               laid_out: bool = False) -> DataFrame:
     """Write a table partitioned by ``trade_date`` and read it back.
 
     Rows of a date are put together first and split again by size, so a date has as
-    many files as its size needs, whatever the number of tasks.
+    many files as its size needs, whatever the number of tasks. Rows that are
+    ``laid_out`` by date already, as those of a minute frame, are written from where they are.
     """
-    return materialize(spark, df.hint("rebalance", "trade_date"), name, partition_by=("trade_date",), sort_by=sort_by)
+    return materialize(spark, df if laid_out else df.hint("rebalance", "trade_date"), name, partition_by=("trade_date",), sort_by=sort_by)
 
 
 def decoded_trades(spark: SparkSession, root: str) -> DataFrame:
