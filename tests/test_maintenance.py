@@ -63,3 +63,11 @@ def test_gold_of_a_day_equals_the_full_tables(spark, data_root, day):
                          for r in df.select(*sorted(df.columns)).collect()] for df in (found[name], want))
         assert sorted(rows, key=repr) == sorted(others, key=repr)
         assert bool(rows) == (day > "2020-01-01")
+
+
+def test_upsert_writes_a_delta_that_is_laid_out_by_date_from_where_it_is(spark):
+    path = scratch_path(spark, f"upsert-test-{uuid.uuid4().hex[:6]}")
+    M.continuous_candles(M.minute_frame(_latest(spark, [(0, 1.0), (5, 2.0)]))).write.partitionBy("trade_date").parquet(path)
+    new = M.continuous_candles(M.minute_frame(_latest(spark, [(0, 1.0), (5, 2.0), (12, 3.0)])))
+    got = MJ.upsert_by_key(spark, path, new.where("minute(window_start) >= 55 OR hour(window_start) = 0"), "candle_id", laid_out=True)
+    assert sorted(map(tuple, got.select(*new.columns).collect())) == sorted(map(tuple, new.collect()))

@@ -13,7 +13,7 @@ from tickwise.operators import daily as D
 from tickwise.operators import marts as K
 from tickwise.operators import minutes as M
 from tickwise.plans import refresh as R
-from tickwise.plans.models import recent_minute_frame
+from tickwise.plans.models import minute_frame_from_log, recent_minute_frame
 from tickwise.session import scratch_path
 from tickwise.sources import sinks as SK
 from tickwise.sources import tables as S
@@ -33,24 +33,26 @@ def incremental_slice(source: DataFrame, high_water, lookback: str = "10 minutes
 
 
 def upsert_by_key(spark: SparkSession, target_path: str, delta: DataFrame, key: str,
-                  partition: str = "trade_date") -> DataFrame:
+                  partition: str = "trade_date", laid_out: bool = False) -> DataFrame:
     """Replace target rows whose key is in ``delta`` and insert the rest, rewriting only touched partitions.
 
-    The merged partitions are staged under the shared folder before the
-    target's partitions are overwritten, so a rerun after an interruption
+    The delta and the rows it leaves are staged under the shared folder before
+    the target's partitions are overwritten, so a rerun after an interruption
     gives the same table; applying the same delta twice changes nothing. A
     delta whose plan reads the target (a high-water mark, say) should be
     written out before it is applied a second time, since the target's files
-    change underneath it.
+    change underneath it. Rows of a delta that is not ``laid_out`` by ``partition``
+    are put together first, so that each partition has few files.
     """
     target = spark.read.parquet(target_path)
-    delta = materialize(spark, delta.select(*target.columns), "upsert-delta")
+    delta = delta.select(*target.columns)
+    delta = materialize(spark, delta if laid_out else delta.hint("rebalance", partition), "upsert-delta")
     touched = delta.select(partition).distinct()
     kept = (target.join(touched, partition, "left_semi")
             .join(delta.select(key), key, "left_anti"))
-    merged = materialize(spark, kept.unionByName(delta), "upsert-merged")
-    (merged.hint("rebalance", partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition).parquet(target_path))
+    kept = materialize(spark, kept.hint("rebalance", partition), "upsert-kept")
+    (kept.unionByName(delta).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .option("compression", "zstd").partitionBy(partition).parquet(target_path))
     return spark.read.parquet(target_path).select(*target.columns)
 
 
@@ -74,12 +76,14 @@ def upsert_candles_by_key(spark: SparkSession, root: str, cut: str = DEFAULT_CUT
     log = S.read_candle_log(spark, root)
     prefix = log.where(F.col("updated_at") < F.to_timestamp(F.lit(cut)))
     path = scratch_path(spark, "continuous_target")
-    target = M.continuous_candles(M.minute_frame(C.latest_revision(prefix)))
-    target.repartition("trade_date", "symbol").write.partitionBy("trade_date").parquet(path)
-    high = spark.read.parquet(path).select(F.max("window_start")).scalar()
-    full = M.continuous_candles(M.minute_frame(C.latest_revision(log)))
-    delta = incremental_slice(full, high, column="window_start")
-    return upsert_by_key(spark, path, delta, "candle_id").select(*M.CONTINUOUS_COLUMNS)
+    target = M.continuous_candles(minute_frame_from_log(prefix))
+    target.write.option("compression", "zstd").partitionBy("trade_date").parquet(path)
+    high = spark.read.parquet(path).agg(F.unix_micros(F.max("window_start"))).first()[0]
+    # Only the days that the delta reaches into are filled in again.
+    start = datetime(1970, 1, 1) + timedelta(microseconds=high) - timedelta(minutes=10)
+    recent = M.continuous_candles(recent_minute_frame(log, start=str(start)))
+    delta = incremental_slice(recent, F.timestamp_micros(F.lit(high)), column="window_start")
+    return upsert_by_key(spark, path, delta, "candle_id", laid_out=True).select(*M.CONTINUOUS_COLUMNS)
 
 
 def build_all(spark: SparkSession, root: str) -> str:
