@@ -1,6 +1,7 @@
 """Streaming jobs over small topics, made up for the tests, with hand-worked candles."""
 
 import datetime as dt
+import json
 import uuid
 
 import pyarrow as pa
@@ -57,6 +58,20 @@ def test_daily_replay_runs_one_micro_batch_a_day(spark):
     assert spark.read.text(f"{checkpoint}/commits", wholetext=True).count() == len(BATCHES)
 
 
+def test_daily_replay_keeps_no_more_state_partitions_than_cores(spark):
+    work = scratch_path(spark, f"stream-test-{uuid.uuid4().hex[:6]}")
+    wire_records = _write_topic(spark, f"{work}/topic")
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        _, log = RP.replay_days(spark, wire_records, first_day="2024-01-01")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    offsets = log.inputFiles()[0].split("/candle_log/")[0] + "/checkpoint/offsets/0"
+    settings = json.loads(spark.read.text(offsets).collect()[1].value)["conf"]
+    assert int(settings["spark.sql.shuffle.partitions"]) == spark.sparkContext.defaultParallelism
+
+
 def test_replay_of_an_empty_topic(spark):
     topic, log = RP.replay_days(spark, spark.createDataFrame([], SC.WIRE_SCHEMA))
     assert log.count() == 0 and RP.drop_counts(topic, log).count() == 0
