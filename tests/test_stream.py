@@ -72,6 +72,15 @@ def test_daily_replay_keeps_no_more_state_partitions_than_cores(spark):
     assert int(settings["spark.sql.shuffle.partitions"]) == spark.sparkContext.defaultParallelism
 
 
+def test_daily_replay_takes_each_day_from_where_it_was_laid_out(spark):
+    work = scratch_path(spark, f"stream-test-{uuid.uuid4().hex[:6]}")
+    topic, log = RP.replay_days(spark, _write_topic(spark, f"{work}/topic"), first_day="2024-01-01")
+    replay = log.inputFiles()[0].split("/candle_log/")[0]
+    stored = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "part-*").format("binaryFile").load(replay)
+    topic_files = stored.where(~F.col("path").rlike("/(candle_log|checkpoint)/")).select("path")
+    assert topic.count() == 5 and topic_files.count() == len(topic.inputFiles())
+
+
 def test_replay_of_an_empty_topic(spark):
     topic, log = RP.replay_days(spark, spark.createDataFrame([], SC.WIRE_SCHEMA))
     assert log.count() == 0 and RP.drop_counts(topic, log).count() == 0
