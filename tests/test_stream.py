@@ -183,3 +183,13 @@ def test_bursts_join_across_batches_and_restarts(spark):
         return [((r.burst_start - T0).seconds, (r.burst_end - T0).seconds, r.num_trades, r.volume, str(r.high), r.low) for r in found]
     assert run([0, 1]) == [(0, 60, 2, 2.0, "2.0", 1.0)]
     assert run([2, 3]) == [(0, 120, 3, 3.0, "3.0", 1.0), (261, 321, 2, 2.0, "5.0", 4.0), (7000, 7060, 2, 2.0, "9.0", 8.0)]
+
+
+def test_bursts_at_the_ends_of_time(spark):
+    """Trades at the first and last milliseconds that a time stamp can hold, made up for the test."""
+    last = 9_223_372_036_854_775
+    times = [last, last - 60_000, last - 60_001 - 60_000, -last, 60_000 - last]
+    trades = spark.createDataFrame([("BTCUSDT", 1.0, 1.0, t) for t in times], "symbol string, price double, quantity double, event_time_ms long")
+    found = BU.bursts(BU.slices_of(trades.withColumn("event_time", F.timestamp_millis("event_time_ms")), 60))
+    ends = found.select(F.unix_millis("burst_start"), F.unix_millis("burst_end"), "num_trades").collect()
+    assert sorted(map(tuple, ends)) == [(-last, 60_000 - last, 2), (last - 60_000, last, 2)]

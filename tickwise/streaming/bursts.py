@@ -54,7 +54,9 @@ def bursts(slices: DataFrame, pause_s: int = PAUSE_S) -> DataFrame:
         F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"), F.sum("num_trades").alias("num_trades"),
         F.sum("volume").alias("volume"), F.max("high").alias("high"), F.min("low").alias("low"))
     # A session ends just after the pause, since a trade exactly that late still belongs to it.
-    lasting = F.unix_micros("last_time") - F.unix_micros("first_time") + pause_s * 1_000_000 + 1
+    # The last time stamps there are leave less room than that after them, but no later trade either.
+    first = F.unix_micros("first_time")
+    lasting = F.least(F.unix_micros("last_time") - first + pause_s * 1_000_000 + 1, F.when(first > 0, F.lit(2**63 - 1) - first))
     session = F.session_window("first_time", F.concat(lasting.cast("string"), F.lit(" microseconds")))
     return whole.groupBy("symbol", session).agg(
         F.min("first_time").alias("burst_start"), F.max("last_time").alias("burst_end"), F.sum("num_trades").alias("num_trades"),
